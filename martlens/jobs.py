@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.plans import customers, kpis, orders, products
-from martlens.sources.star import load_star
+from martlens.plans import customers, estimates, export, kpis, orders, products
+from martlens.session import run_dir
+from martlens.sources import quality
+from martlens.sources.star import FACT, load_star
+from martlens.streaming import jobs as streams
 
 
 def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
@@ -212,3 +215,92 @@ def days_to_next_order(spark: SparkSession, source: str) -> DataFrame:
 
 def customers_above_sales(spark: SparkSession, source: str, min_sales: str = "10000.00") -> DataFrame:
     return orders.customers_above_sales(load_star(spark, source), min_sales)
+
+
+# Approximate reports -----------------------------------------------------------
+
+
+def approx_kpi_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_kpi_distinct_counts(load_star(spark, source))
+
+
+def approx_monthly_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_monthly_distinct_customers(load_star(spark, source))
+
+
+def approx_customer_sales_quartiles(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_customer_sales_quartiles(load_star(spark, source))
+
+
+def approx_customer_value_tiers(spark: SparkSession, source: str) -> DataFrame:
+    return estimates.approx_customer_value_tiers(load_star(spark, source))
+
+
+# Landing, checks and curated tables ----------------------------------------------
+
+
+def star_ingest(spark: SparkSession, source: str) -> DataFrame:
+    return quality.star_ingest(spark, source, run_dir(spark, "star_ingest"))
+
+
+def star_load_validation(spark: SparkSession, source: str) -> DataFrame:
+    return quality.write_health_table(spark, source, run_dir(spark, "star_load_validation"))
+
+
+def dimension_key_conflicts(spark: SparkSession, source: str) -> DataFrame:
+    return quality.dimension_key_conflicts(spark, source)
+
+
+def fact_line_dedup(spark: SparkSession, source: str) -> DataFrame:
+    return quality.fact_line_dedup(spark, source, run_dir(spark, "fact_line_dedup"))
+
+
+def fact_line_quarantine(spark: SparkSession, source: str) -> DataFrame:
+    return quality.fact_line_quarantine(spark, source, run_dir(spark, "fact_line_quarantine"))
+
+
+def enriched_line_table(spark: SparkSession, source: str) -> DataFrame:
+    return quality.enriched_line_table(spark, source, run_dir(spark, "enriched_line_table"))
+
+
+def report_suite_export(spark: SparkSession, source: str) -> DataFrame:
+    return export.export_reports(spark, load_star(spark, source), run_dir(spark, "report_suite_export"))
+
+
+# Streams over the fact file -------------------------------------------------------
+
+
+def _stream_run(spark: SparkSession, source: str, job: str):
+    base = run_dir(spark, job)
+    lines = streams.fact_stream(spark, source, pattern=f"{FACT}.parquet")
+    return base, lines
+
+
+def daily_sales_stream(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "daily_sales_stream")
+    streams.run_daily_sales(lines, load_star(spark, source), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return streams.read_daily_sales(spark, f"{base}/table")
+
+
+def streaming_kpi_totals(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "streaming_kpi_totals")
+    streams.run_kpi_totals(lines, f"{base}/totals", f"{base}/checkpoint").awaitTermination()
+    return streams.read_kpi_totals(spark, f"{base}/totals")
+
+
+def streaming_segment_monthly_sales(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "streaming_segment_monthly_sales")
+    streams.run_segment_monthly(lines, load_star(spark, source), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return streams.read_segment_monthly(spark, f"{base}/table")
+
+
+def streaming_loss_line_alerts(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "streaming_loss_line_alerts")
+    streams.run_loss_alerts(lines, load_star(spark, source), f"{base}/alerts", f"{base}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{base}/alerts").select(*streams.ALERT_COLUMNS)
+
+
+def incremental_line_merge(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "incremental_line_merge")
+    streams.run_line_merge(lines, f"{base}/lines", f"{base}/checkpoint").awaitTermination()
+    return streams.read_merged_lines(spark, f"{base}/lines")
