@@ -268,14 +268,27 @@ GROUP BY 1, 2
 """
 
 
-def loss_making_lines(star: Star, n: int = 25) -> DataFrame:
+def loss_making_lines(star: Star, n: int = 25, first_candidates: int | None = None) -> DataFrame:
     """The n joined lines with the lowest negative unrounded profit (ties by line id).
 
-    Rows are lines, not orders; money is rounded for display only.
+    Rows are lines, not orders; money is rounded for display only. Joining every
+    losing line (a third of the fact) to three dimensions would be wasted work:
+    instead the first m losing lines in (profit, line id) order are joined, and m
+    grows until that join yields n rows or no losing line is left. Any line
+    beyond the first m sorts after all of them, so the answer is exact.
     """
+    order = [F.col("profit").asc(), F.col("market_fact_id").asc_nulls_first()]
     losing = star.fact.where(F.col("profit") < 0)
-    rows = star.joined(ORDERS, CUSTOMERS, PRODUCTS, fact=losing)
-    worst = top_k(rows, [F.col("profit").asc(), F.col("market_fact_id").asc_nulls_first()], n)
+    m = first_candidates or 4 * n
+    while True:
+        # A distributed partial top-m; the result is small and checkpointed so it
+        # is computed once for the count and the join.
+        candidates = top_k(losing, order, m).checkpoint(eager=True)
+        rows = star.joined(ORDERS, CUSTOMERS, PRODUCTS, fact=candidates)
+        if rows.count() >= n or candidates.count() < m:
+            break
+        m *= 4
+    worst = top_k(rows, order, n)
     return worst.select(
         "ord_id",
         "order_date",

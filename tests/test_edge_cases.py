@@ -136,3 +136,15 @@ def test_repeated_dimension_row_doubles_sums_not_counts(spark):
 
 def test_customers_without_sales(star):
     assert [r["cust_id"] for r in customers.customers_without_sales(star).collect()] == [5]
+
+
+def test_loss_lines_candidate_growth_is_exact(spark, data_dir):
+    import os
+
+    from martlens.sources.star import load_star
+
+    big = load_star(spark, os.path.join(data_dir, "odd"))
+    everything = big.fact.count() + 1
+    want = kpis.loss_making_lines(big, 25, first_candidates=everything).collect()
+    for start in (1, 3, 25):
+        assert kpis.loss_making_lines(big, 25, first_candidates=start).collect() == want
