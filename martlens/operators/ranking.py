@@ -154,3 +154,37 @@ def rank_small(df: DataFrame, order: Sequence[Column], name: str, dense: bool =
     w = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
     fn = F.dense_rank() if dense else F.rank()
     return df.withColumn(name, fn.over(w).cast("bigint"))
+
+
+def percentile_tiers(
+    df: DataFrame,
+    value: str,
+    cuts: Sequence[float],
+    labels: Sequence[str],
+    name: str,
+    percent_rank: str | None = None,
+) -> DataFrame:
+    """Label rows by their descending percent rank of `value` (NULLs last).
+
+    A row gets labels[i] for the first cut it is strictly below, else the last
+    label; tied values share a rank and so a label. The rank and row count stay
+    as `_pt_rank` and `_pt_n` for callers that format the rank; optionally the
+    unrounded percent rank is kept as `percent_rank`.
+    """
+    if len(labels) != len(cuts) + 1:
+        raise ValueError("need one label more than cuts")
+    ranked = ranks(df, value, descending=True, rank="_pt_rank", total="_pt_n")
+    pr = percent_rank_of(F.col("_pt_rank"), F.col("_pt_n"))
+    label = F.lit(labels[-1])
+    for cut, lab in reversed(list(zip(cuts, labels))):
+        label = F.when(pr < cut, lab).otherwise(label)
+    out = ranked.withColumn(name, label)
+    if percent_rank:
+        out = out.withColumn(percent_rank, pr)
+    return out
+
+
+def quantile_buckets(df: DataFrame, order: Sequence[Column], k: int, name: str) -> DataFrame:
+    """Equal-count buckets 1..k by `order` (a total order); earlier buckets take the extra rows."""
+    numbered = row_numbers(df, order, "_qb_rn", total="_qb_n")
+    return numbered.withColumn(name, ntile_of(F.col("_qb_rn"), F.col("_qb_n"), k)).drop("_qb_rn", "_qb_n")

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlens.functions.money import mean2, money, pct2, ratio2
+from martlens.operators.series import period_key
 
 # Partial aggregate kinds and how each re-aggregates.
 _REAGG = {"sum": F.sum, "count": F.sum, "min": F.min, "max": F.max}
@@ -187,3 +188,19 @@ def summarize(
     aggs += [F.count_distinct(F.col(k)).alias(_d(k)) for k in distinct]
     grouped = rows.groupBy(*group_names).agg(*aggs) if aggs else rows.groupBy(*group_names).agg(F.count(F.lit(1)))
     return grouped.select(*keys_of(grouped), *finals(column_of))
+
+
+def time_rollup(
+    fact: DataFrame,
+    date: str,
+    grain: str,
+    name: str,
+    measures: dict[str, Measure],
+    joins: Sequence[Join] = (),
+    by: Sequence[str | Column] = (),
+) -> DataFrame:
+    """`measures` per calendar period of `date` ('day', 'month' or 'year'), optionally also by `by`.
+
+    NULL dates form one NULL period; periods without lines are absent.
+    """
+    return summarize(fact, [*by, period_key(date, grain, name)], measures, joins)

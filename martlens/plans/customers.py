@@ -6,17 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions import sqltext as q
-from martlens.functions.bands import discount_band, value_tier
+from martlens.functions.bands import TIERS, discount_band
 from martlens.functions.money import fraction4, mean2, money, order_month, order_year, pct2, ratio2
 from martlens.operators import summarize as M
-from martlens.operators.ranking import (
-    ntile_of,
-    percent_rank_of,
-    rank_small,
-    ranks,
-    top_k,
-    top_k_per_group,
-)
+from martlens.operators.ranking import percentile_tiers, quantile_buckets, rank_small, top_k, top_k_per_group
 from martlens.operators.sequences import event_gaps
 from martlens.operators.summarize import summarize
 from martlens.sources.star import Star
@@ -92,8 +85,7 @@ def customer_value_tiers(star: Star, gold: float = 0.10, silver: float = 0.50) -
         {**SALES_PROFIT, "order_count": M.distinct_count("ord_id"), "_raw_sales": M.raw_sum("sales")},
         _cust(star),
     )
-    ranked = ranks(groups, "_raw_sales", descending=True, rank="_rank", total="_n")
-    pr = percent_rank_of(F.col("_rank"), F.col("_n"))
+    ranked = percentile_tiers(groups, "_raw_sales", [gold, silver], TIERS, "customer_tier")
     out = ranked.select(
         "cust_id",
         "customer_name",
@@ -101,8 +93,8 @@ def customer_value_tiers(star: Star, gold: float = 0.10, silver: float = 0.50) -
         "total_sales",
         "total_profit",
         "order_count",
-        fraction4(F.col("_rank") - 1, F.col("_n") - 1).alias("sales_percent_rank"),
-        value_tier(pr, gold, silver).alias("customer_tier"),
+        fraction4(F.col("_pt_rank") - 1, F.col("_pt_n") - 1).alias("sales_percent_rank"),
+        "customer_tier",
         "_raw_sales",
     )
     return out.orderBy(F.col("_raw_sales").desc_nulls_last(), "cust_id").drop("_raw_sales")
@@ -391,12 +383,12 @@ def customer_sales_buckets(star: Star, buckets: int) -> DataFrame:
     earlier buckets take one extra row when the count does not divide evenly.
     """
     groups = summarize(star.fact, ["cust_id", "customer_name"], {"total_sales": M.sum_money("sales")}, _cust(star))
-    numbered = ranks(
-        groups, "total_sales", descending=True,
-        tiebreak=[F.col("cust_id").asc_nulls_first(), F.col("customer_name").asc_nulls_first()],
-        row_number="_rn", rank=None, total="_n",
-    )
-    return numbered.withColumn("bucket", ntile_of(F.col("_rn"), F.col("_n"), buckets)).drop("_n")
+    order = [
+        F.col("total_sales").desc_nulls_last(),
+        F.col("cust_id").asc_nulls_first(),
+        F.col("customer_name").asc_nulls_first(),
+    ]
+    return quantile_buckets(groups, order, buckets, "bucket")
 
 
 def customer_sales_quartiles(star: Star, buckets: int = 4) -> DataFrame:

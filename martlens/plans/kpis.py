@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from martlens.functions import sqltext as q
 from martlens.functions.bands import profit_type as profit_type_label
-from martlens.functions.money import money, order_month, order_year
+from martlens.functions.money import money
 from martlens.operators import summarize as M
 from martlens.operators.ranking import top_k
 from martlens.operators.series import moving_average, period_growth, running_total
-from martlens.operators.summarize import summarize
+from martlens.operators.summarize import summarize, time_rollup
 from martlens.sources.star import CUSTOMERS, ORDERS, PRODUCTS, Star
 
 SALES_PROFIT = {"total_sales": M.sum_money("sales"), "total_profit": M.sum_money("profit")}
@@ -53,7 +53,7 @@ def _orders(star: Star):
 
 def kpi_by_year(star: Star) -> DataFrame:
     """The company KPI row per calendar year of order date (NULL dates form one year)."""
-    out = summarize(star.fact, [order_year(F.col("order_date")).alias("order_year")], _kpi_measures(), _orders(star))
+    out = time_rollup(star.fact, "order_date", "year", "order_year", _kpi_measures(), _orders(star))
     return out.orderBy(F.col("order_year").asc_nulls_first())
 
 
@@ -71,7 +71,7 @@ GROUP BY 1
 
 def yearly_sales_growth(star: Star) -> DataFrame:
     """Yearly sales and profit, with the change of rounded sales from the previous year present."""
-    years = summarize(star.fact, [order_year(F.col("order_date")).alias("order_year")], SALES_PROFIT, _orders(star))
+    years = time_rollup(star.fact, "order_date", "year", "order_year", SALES_PROFIT, _orders(star))
     out = period_growth(years, "order_year", "total_sales", "yoy_sales_change", "yoy_sales_growth_pct")
     return out.orderBy(F.col("order_year").asc_nulls_first())
 
@@ -97,11 +97,8 @@ FROM y
 
 def monthly_sales_trend(star: Star) -> DataFrame:
     """Sales, profit and distinct orders per 'YYYY-MM' month of order date."""
-    out = summarize(
-        star.fact,
-        [order_month(F.col("order_date")).alias("order_month")],
-        {**SALES_PROFIT, "order_count": M.distinct_count("ord_id")},
-        _orders(star),
+    out = time_rollup(
+        star.fact, "order_date", "month", "order_month", {**SALES_PROFIT, "order_count": M.distinct_count("ord_id")}, _orders(star)
     )
     return out.orderBy(F.col("order_month").asc_nulls_first())
 
@@ -117,9 +114,7 @@ GROUP BY 1
 
 def monthly_sales_growth(star: Star) -> DataFrame:
     """Monthly sales with the change from the previous month present (missing months skipped)."""
-    months = summarize(
-        star.fact, [order_month(F.col("order_date")).alias("order_month")], {"total_sales": M.sum_money("sales")}, _orders(star)
-    )
+    months = time_rollup(star.fact, "order_date", "month", "order_month", {"total_sales": M.sum_money("sales")}, _orders(star))
     out = period_growth(months, "order_month", "total_sales", "mom_sales_change", "mom_sales_growth_pct")
     return out.orderBy(F.col("order_month").asc_nulls_first())
 
@@ -136,9 +131,7 @@ FROM mo
 
 def monthly_moving_average(star: Star, rows: int = 3) -> DataFrame:
     """Monthly sales with a running total and a trailing mean over `rows` months present."""
-    months = summarize(
-        star.fact, [order_month(F.col("order_date")).alias("order_month")], {"total_sales": M.sum_money("sales")}, _orders(star)
-    )
+    months = time_rollup(star.fact, "order_date", "month", "order_month", {"total_sales": M.sum_money("sales")}, _orders(star))
     out = running_total(months, "order_month", "total_sales", "running_sales_total")
     out = moving_average(out, "order_month", "total_sales", rows, f"moving_{rows}_month_avg_sales")
     return out.orderBy(F.col("order_month").asc_nulls_first())
@@ -178,12 +171,11 @@ GROUP BY 1
 
 def priority_monthly_trend(star: Star) -> DataFrame:
     """Orders, sales and profit per (month, order priority) pair present."""
-    out = summarize(
-        star.fact,
-        [order_month(F.col("order_date")).alias("order_month"), "order_priority"],
-        {"order_count": M.distinct_count("ord_id"), **SALES_PROFIT},
-        _orders(star),
+    out = time_rollup(
+        star.fact, "order_date", "month", "order_month", {"order_count": M.distinct_count("ord_id"), **SALES_PROFIT},
+        _orders(star), by=["order_priority"],
     )
+    out = out.select("order_month", "order_priority", "order_count", "total_sales", "total_profit")
     return out.orderBy(F.col("order_month").asc_nulls_first(), F.col("order_priority").asc_nulls_first())
 
 
@@ -320,11 +312,9 @@ LIMIT 25
 
 def daily_sales_running(star: Star, rows: int = 7) -> DataFrame:
     """Daily sales and profit with a running total and a trailing mean over `rows` days present."""
-    days = summarize(
-        star.fact,
-        ["order_date"],
-        {"daily_sales": M.sum_money("sales"), "daily_profit": M.sum_money("profit")},
-        _orders(star),
+    days = time_rollup(
+        star.fact, "order_date", "day", "order_date",
+        {"daily_sales": M.sum_money("sales"), "daily_profit": M.sum_money("profit")}, _orders(star),
     )
     out = running_total(days, "order_date", "daily_sales", "running_sales_total")
     out = moving_average(out, "order_date", "daily_sales", rows, f"moving_{rows}_day_avg_sales")

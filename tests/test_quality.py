@@ -81,3 +81,17 @@ def test_enriched_table_partitions_and_dynamic_overwrite(spark, source, scratch)
     before = table.count()
     quality.enriched_line_table(spark, source, scratch)
     assert spark.read.parquet(scratch).count() == before
+
+
+def test_verified_binding_accepts_wider_stored_types(spark, source, scratch):
+    from martlens.plans import kpis
+    from martlens.sources.star import load_star
+
+    wide = f"{scratch}/wide"
+    for name in TABLES:
+        df = spark.read.parquet(f"{source}/{name}.parquet")
+        if name == FACT:
+            df = df.withColumn("order_quantity", F.col("order_quantity").cast("smallint"))
+        df.write.parquet(f"{wide}/{name}.parquet")
+    got = kpis.kpi_summary(load_star(spark, wide, verify=True)).collect()
+    assert got == kpis.kpi_summary(load_star(spark, source)).collect()
