@@ -85,6 +85,10 @@ def loss_making_orders(spark: SparkSession, source: str) -> DataFrame:
     return kpis.loss_making_orders(load_star(spark, source))
 
 
+def shipping_delay_by_mode(spark: SparkSession, source: str) -> DataFrame:
+    return kpis.shipping_delay_by_mode(load_star(spark, source))
+
+
 def segment_performance(spark: SparkSession, source: str) -> DataFrame:
     return customers.segment_performance(load_star(spark, source))
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions import sqltext as q
 from martlens.functions.bands import profit_type as profit_type_label
-from martlens.functions.money import money
+from martlens.functions.money import mean2, money, pct2
 from martlens.operators import summarize as M
 from martlens.operators.ranking import top_k
 from martlens.operators.series import moving_average, period_growth, running_total
@@ -406,3 +406,46 @@ GROUP BY 1, 2
 HAVING {q.money('sum(m.profit)')} < 0
 """
 
+
+
+def shipping_delay_by_mode(star: Star) -> DataFrame:
+    """Days from order to shipment per (ship mode, order priority).
+
+    One row per pair present among the shipments of the lines: shipments
+    (distinct ship_id), the exact mean and the longest delay in whole days over
+    distinct (shipment, order) pairs with both dates known, and the share of
+    such pairs shipped on the order day. Lines reduce to distinct (shipment,
+    order) pairs before either dimension is joined.
+    """
+    pairs = star.fact.select("ship_id", "ord_id").distinct()
+    rows = pairs.join(star.shipments.select("ship_id", "ship_mode", "ship_date"), "ship_id").join(
+        star.orders.select("ord_id", "order_date", "order_priority"), "ord_id"
+    )
+    delay = F.datediff("ship_date", "order_date")
+    out = rows.groupBy("ship_mode", "order_priority").agg(
+        F.count_distinct("ship_id").alias("shipment_count"),
+        F.sum(delay).alias("_days"),
+        F.count(delay).alias("_known"),
+        F.max(delay).cast("bigint").alias("max_ship_days"),
+        F.sum(F.when(delay == 0, 1).otherwise(0)).alias("_same_day"),
+    )
+    return out.select(
+        "ship_mode",
+        "order_priority",
+        F.col("shipment_count").cast("bigint"),
+        mean2(F.col("_days"), F.col("_known")).alias("mean_ship_days"),
+        "max_ship_days",
+        pct2(F.col("_same_day"), F.col("_known")).alias("same_day_pct"),
+    ).orderBy(F.col("ship_mode").asc_nulls_first(), F.col("order_priority").asc_nulls_first())
+
+
+SHIPPING_DELAY_BY_MODE_SQL = f"""
+WITH p AS (SELECT DISTINCT ship_id, ord_id FROM market_fact_full),
+r AS (
+  SELECT p.ship_id, s.ship_mode, o.order_priority, date_diff('day', o.order_date, s.ship_date) AS d
+  FROM p JOIN shipping_dimen s ON p.ship_id = s.ship_id JOIN orders_dimen o ON p.ord_id = o.ord_id)
+SELECT ship_mode, order_priority, count(DISTINCT ship_id) AS shipment_count,
+       {q.ratio2('sum(d)', 'count(d)')} AS mean_ship_days, CAST(max(d) AS BIGINT) AS max_ship_days,
+       {q.pct2('sum(CASE WHEN d = 0 THEN 1 ELSE 0 END)', 'count(d)')} AS same_day_pct
+FROM r GROUP BY 1, 2
+"""

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.errors import AnalysisException
 from pyspark.sql.streaming import StreamingQuery
 
 from martlens.functions.money import money, order_month, pct2, ratio2
@@ -71,7 +72,8 @@ def run_daily_sales(lines: DataFrame, star: Star, target: str, checkpoint: str,
 
 
 def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(
+    empty = spark.createDataFrame([], "order_date date, _sales decimal(22,2), _profit decimal(22,2), line_count bigint")
+    return _read_or(spark, target, empty).select(
         "order_date",
         money(F.col("_sales")).alias("daily_sales"),
         money(F.col("_profit")).alias("daily_profit"),
@@ -118,9 +120,21 @@ def run_kpi_totals(lines: DataFrame, target: str, checkpoint: str, once: bool =
     return _run(writer, checkpoint, once)
 
 
+def _read_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
+    """The table at `target`, or `empty` if no batch has written it yet."""
+    try:
+        return spark.read.parquet(target)
+    except AnalysisException:
+        return empty
+
+
 def read_kpi_totals(spark: SparkSession, target: str, latest_only: bool = True) -> DataFrame:
-    """The KPI row emitted after the latest batch (or every batch's row with its batch id)."""
-    rows = spark.read.parquet(target)
+    """The KPI row emitted after the latest batch (or every batch's row with its batch id).
+
+    Before any line has arrived this is the row of no lines: both counts 0, the rest NULL.
+    """
+    none_yet = kpi_updates(spark.createDataFrame([], SCHEMAS[FACT])).withColumn("batch_id", F.lit(-1))
+    rows = _read_or(spark, target, none_yet)
     if latest_only:
         rows = rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0])
     return rows.select(
@@ -166,7 +180,10 @@ def run_segment_monthly(lines: DataFrame, star: Star, target: str, checkpoint: s
 
 
 def read_segment_monthly(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select(
+    empty = spark.createDataFrame(
+        [], "customer_segment string, order_month string, order_count bigint, _sales decimal(22,2), _profit decimal(22,2)"
+    )
+    return _read_or(spark, target, empty).select(
         "customer_segment",
         "order_month",
         F.col("order_count").cast("bigint"),

@@ -102,3 +102,16 @@ def test_merge_keeps_latest_copy(spark):
         ]
     )
     assert streams.latest_per_line(full).first()["order_quantity"] == 2
+
+
+def test_kpi_totals_before_any_line(spark, scratch):
+    import os as _os
+
+    inbox = f"{scratch}/empty"
+    _os.makedirs(inbox)
+    lines = streams.fact_stream(spark, inbox)
+    streams.run_kpi_totals(lines, f"{scratch}/out", f"{scratch}/ckpt").awaitTermination()
+    row = streams.read_kpi_totals(spark, f"{scratch}/out").collect()
+    assert len(row) == 1 and (row[0]["total_orders"], row[0]["total_customers"]) == (0, 0)
+    assert row[0]["total_sales"] is None
+    assert streams.read_daily_sales(spark, f"{scratch}/nothing").count() == 0
