@@ -68,13 +68,32 @@ def star_ingest(spark: SparkSession, source: str, target: str) -> DataFrame:
     )
 
 
+def unknown_keys(fact: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """Per dimension, the distinct non-NULL fact keys with no row in that dimension.
+
+    Both sides are reduced to distinct keys before the anti-join, so the work
+    grows with the number of keys, not lines.
+    """
+    out = {}
+    for dim, key in FACT_KEYS.items():
+        used = fact.select(key).where(F.col(key).isNotNull()).distinct()
+        known = tables[dim].select(F.col(KEYS[dim]).alias(key)).where(F.col(key).isNotNull()).distinct()
+        out[dim] = used.join(known, key, "left_anti")
+    return out
+
+
 def _key_presence(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact rows with a boolean `_known_<dim>` per dimension key (NULL key counts as known)."""
+    """Fact rows with a boolean `_known_<dim>` per dimension key (NULL key counts as known).
+
+    Lines are joined only to the sets of unknown keys, which are small when the
+    data is mostly clean; adaptive execution broadcasts them once their size is
+    measured and falls back to a sort-merge join otherwise.
+    """
     out = fact
-    for dim, key in FACT_KEYS.items():
-        keys = tables[dim].select(F.col(KEYS[dim]).alias(key)).where(F.col(key).isNotNull()).distinct()
-        out = out.join(keys.withColumn(f"_known_{dim}", F.lit(True)), key, "left")
-        out = out.withColumn(f"_known_{dim}", F.col(key).isNull() | F.col(f"_known_{dim}").isNotNull())
+    for dim, missing in unknown_keys(fact, tables).items():
+        key = FACT_KEYS[dim]
+        out = out.join(missing.withColumn(f"_unknown_{dim}", F.lit(True)), key, "left")
+        out = out.withColumn(f"_known_{dim}", F.col(f"_unknown_{dim}").isNull()).drop(f"_unknown_{dim}")
     return out
 
 
@@ -92,11 +111,10 @@ def star_load_validation(spark: SparkSession, source: str) -> DataFrame:
         )
         parts.append(health.select(F.lit(name).alias("table_name"), "*"))
     health = reduce(DataFrame.unionByName, parts)
-    # Orphans: check each distinct key combination once, weighted by its lines.
-    combos = tables[FACT].groupBy(*FACT_KEYS.values()).agg(F.count(F.lit(1)).alias("_lines"))
-    flagged = _key_presence(combos, tables)
+    # Orphans: lines looked up against the (small) sets of unknown keys.
+    flagged = _key_presence(tables[FACT].select(*FACT_KEYS.values()), tables)
     orphan = ~reduce(lambda a, b: a & b, [F.col(f"_known_{d}") for d in FACT_KEYS])
-    orphans = flagged.agg(F.sum(F.when(orphan, F.col("_lines")).otherwise(0)).alias("orphan_rows")).select(
+    orphans = flagged.agg(F.sum(F.when(orphan, 1).otherwise(0)).alias("orphan_rows")).select(
         F.lit(FACT).alias("table_name"), "orphan_rows"
     )
     out = health.join(orphans, "table_name", "left").select(
