@@ -82,17 +82,29 @@ def unknown_keys(fact: DataFrame, tables: dict[str, DataFrame]) -> dict[str, Dat
     return out
 
 
-def _key_presence(fact: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+# Largest set of unknown keys per dimension that is broadcast to the line scan.
+BROADCAST_UNKNOWN_KEYS = 1_000_000
+
+
+def _key_presence(
+    fact: DataFrame, tables: dict[str, DataFrame], broadcast_limit: int = BROADCAST_UNKNOWN_KEYS
+) -> DataFrame:
     """Fact rows with a boolean `_known_<dim>` per dimension key (NULL key counts as known).
 
     Lines are joined only to the sets of unknown keys, which are small when the
-    data is mostly clean; adaptive execution broadcasts them once their size is
-    measured and falls back to a sort-merge join otherwise.
+    data is mostly clean. Each set is written once to the checkpoint folder and
+    counted; a set of at most `broadcast_limit` keys is broadcast, so the lines
+    are flagged in the scan without a shuffle, and a larger one is joined by a
+    sort-merge join.
     """
     out = fact
     for dim, missing in unknown_keys(fact, tables).items():
         key = FACT_KEYS[dim]
-        out = out.join(missing.withColumn(f"_unknown_{dim}", F.lit(True)), key, "left")
+        missing = missing.checkpoint(eager=True)
+        flags = missing.withColumn(f"_unknown_{dim}", F.lit(True))
+        if missing.count() <= broadcast_limit:
+            flags = F.broadcast(flags)
+        out = out.join(flags, key, "left")
         out = out.withColumn(f"_known_{dim}", F.col(f"_unknown_{dim}").isNull()).drop(f"_unknown_{dim}")
     return out
 
