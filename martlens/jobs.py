@@ -153,6 +153,10 @@ def first_order_cohorts(spark: SparkSession, source: str) -> DataFrame:
     return customers.first_order_cohorts(load_star(spark, source))
 
 
+def customer_retention_by_cohort(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_retention_by_cohort(load_star(spark, source))
+
+
 def discount_band_by_segment(spark: SparkSession, source: str) -> DataFrame:
     return customers.discount_band_by_segment(load_star(spark, source))
 

@@ -442,8 +442,11 @@ FROM d
 """
 
 
-def first_order_cohorts(star: Star) -> DataFrame:
-    """Customers grouped by the month of their first order, with activity in each later month."""
+def _cohort_activity(star: Star) -> DataFrame:
+    """Active customers and unrounded sales per (cohort month, order month), unsorted.
+
+    The cohort month of a customer is the 'YYYY-MM' of their earliest dated line.
+    """
     lines = star.fact.where(F.col("cust_id").isNotNull())
     dated = star.orders.where(F.col("order_date").isNotNull()).select(
         "ord_id", order_month(F.col("order_date")).alias("order_month")
@@ -453,8 +456,10 @@ def first_order_cohorts(star: Star) -> DataFrame:
     # keeps a customer with very many months from landing in one task).
     firsts = monthly.groupBy("cust_id").agg(F.min("order_month").alias("cohort_month"))
     rows = monthly.join(firsts, "cust_id")
+    # `monthly` holds one row per (customer, month), so counting rows counts
+    # distinct customers without a second shuffle on cust_id.
     out = rows.groupBy("cohort_month", "order_month").agg(
-        F.count_distinct("cust_id").alias("active_customers"), F.sum("_raw").alias("_raw")
+        F.count(F.lit(1)).alias("active_customers"), F.sum("_raw").alias("_raw")
     )
 
     def months(label: str):
@@ -465,8 +470,23 @@ def first_order_cohorts(star: Star) -> DataFrame:
         "order_month",
         (months("order_month") - months("cohort_month")).alias("months_since_first"),
         F.col("active_customers").cast("bigint").alias("active_customers"),
-        money(F.col("_raw")).alias("total_sales"),
-    ).orderBy("cohort_month", "order_month")
+        "_raw",
+    )
+
+
+def first_order_cohorts(star: Star) -> DataFrame:
+    """Customers grouped by the month of their first order, with activity in each later month."""
+    return (
+        _cohort_activity(star)
+        .select(
+            "cohort_month",
+            "order_month",
+            "months_since_first",
+            "active_customers",
+            money(F.col("_raw")).alias("total_sales"),
+        )
+        .orderBy("cohort_month", "order_month")
+    )
 
 
 FIRST_ORDER_COHORTS_SQL = f"""
@@ -484,6 +504,54 @@ GROUP BY 1, 2
 """
 
 
+def customer_retention_by_cohort(star: Star) -> DataFrame:
+    """Share of each first-order cohort still buying N months after its first month.
+
+    `cohort_customers` counts the customers whose earliest order falls in
+    `cohort_month`; `retention_pct` = 100 · active_customers / cohort_customers,
+    rounded to 2, for every later month in which the cohort has lines. Every
+    customer has lines in their own cohort month, so the month-0 row holds the
+    cohort size. The cohort table has one row per (cohort month, order month),
+    at most the square of the number of calendar months, so the size is spread
+    over a cohort's rows by a window on that small table.
+    """
+    activity = _cohort_activity(star)
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return (
+        activity.withColumn("cohort_customers", size.cast("bigint"))
+        .select(
+            "cohort_month",
+            "months_since_first",
+            "order_month",
+            "cohort_customers",
+            "active_customers",
+            pct2(F.col("active_customers"), F.col("cohort_customers")).alias("retention_pct"),
+        )
+        .orderBy("cohort_month", "months_since_first")
+    )
+
+
+CUSTOMER_RETENTION_BY_COHORT_SQL = f"""
+WITH l AS (
+  SELECT m.cust_id, {q.month('o.order_date')} AS order_month
+  FROM market_fact_full m JOIN orders_dimen o ON m.ord_id = o.ord_id
+  WHERE m.cust_id IS NOT NULL AND o.order_date IS NOT NULL),
+f AS (SELECT cust_id, min(order_month) AS cohort_month FROM l GROUP BY 1),
+a AS (SELECT f.cohort_month, l.order_month, count(DISTINCT l.cust_id) AS active_customers
+      FROM l JOIN f ON l.cust_id = f.cust_id GROUP BY 1, 2),
+s AS (SELECT cohort_month, count(*) AS cohort_customers FROM f GROUP BY 1)
+SELECT a.cohort_month,
+       CAST((CAST(substr(a.order_month, 1, 4) AS BIGINT) * 12 + CAST(substr(a.order_month, 6, 2) AS BIGINT))
+          - (CAST(substr(a.cohort_month, 1, 4) AS BIGINT) * 12 + CAST(substr(a.cohort_month, 6, 2) AS BIGINT)) AS BIGINT) AS months_since_first,
+       a.order_month, CAST(s.cohort_customers AS BIGINT) AS cohort_customers,
+       CAST(a.active_customers AS BIGINT) AS active_customers,
+       {q.pct2('a.active_customers', 's.cohort_customers')} AS retention_pct
+FROM a JOIN s ON a.cohort_month = s.cohort_month
+"""
+
+
 def discount_band_by_segment(star: Star) -> DataFrame:
     """Lines, sales, profit and margin per (customer segment, discount band)."""
     lines = star.fact.withColumn("discount_band", discount_band(F.col("discount")))

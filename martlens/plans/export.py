@@ -47,6 +47,7 @@ SUITE: dict[str, Callable[[Star], DataFrame]] = {
     "customer_sales_quartiles": customers.customer_sales_quartiles,
     "revenue_concentration_deciles": customers.revenue_concentration_deciles,
     "first_order_cohorts": customers.first_order_cohorts,
+    "customer_retention_by_cohort": customers.customer_retention_by_cohort,
     "discount_band_by_segment": customers.discount_band_by_segment,
     "category_performance": products.category_performance,
     "subcategory_performance": products.subcategory_performance,
