@@ -89,6 +89,10 @@ def shipping_delay_by_mode(spark: SparkSession, source: str) -> DataFrame:
     return kpis.shipping_delay_by_mode(load_star(spark, source))
 
 
+def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
+    return kpis.late_arrival_profile(load_star(spark, source))
+
+
 def segment_performance(spark: SparkSession, source: str) -> DataFrame:
     return customers.segment_performance(load_star(spark, source))
 

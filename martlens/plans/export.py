@@ -31,6 +31,7 @@ SUITE: dict[str, Callable[[Star], DataFrame]] = {
     "order_totals": kpis.order_totals,
     "loss_making_orders": kpis.loss_making_orders,
     "shipping_delay_by_mode": kpis.shipping_delay_by_mode,
+    "late_arrival_profile": kpis.late_arrival_profile,
     "segment_performance": customers.segment_performance,
     "top_customers_by_sales": customers.top_customers_by_sales,
     "customer_value_tiers": customers.customer_value_tiers,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from martlens.functions import sqltext as q
 from martlens.functions.bands import profit_type as profit_type_label
-from martlens.functions.money import mean2, money, pct2
+from martlens.functions.money import mean2, money, order_month, pct2
 from martlens.operators import summarize as M
 from martlens.operators.ranking import top_k
 from martlens.operators.series import moving_average, period_growth, running_total
@@ -449,3 +449,79 @@ SELECT ship_mode, order_priority, count(DISTINCT ship_id) AS shipment_count,
        {q.pct2('sum(CASE WHEN d = 0 THEN 1 ELSE 0 END)', 'count(d)')} AS same_day_pct
 FROM r GROUP BY 1, 2
 """
+
+
+# Arrival bands of a line, by whole days from its order date to the (UTC) day it
+# was loaded: before the order day, the order day itself, within a week, within
+# a month, and later.
+ARRIVAL_BANDS = (
+    ("early_lines", None, -1),
+    ("same_day_lines", 0, 0),
+    ("within_week_lines", 1, 7),
+    ("within_month_lines", 8, 30),
+    ("later_lines", 31, None),
+)
+
+
+def late_arrival_profile(star: Star) -> DataFrame:
+    """How long lines take to reach the warehouse after their order date, per order month.
+
+    Every line (copies included) whose order has a known date is counted once
+    per order row. The delay is whole days from order_date to the UTC date of
+    loaded_at. Per order month: lines, lines per arrival band (0 when none), the
+    exact mean and the longest delay, and `late_pct`, the share of lines loaded
+    more than 30 days after the order. A streaming job whose event-time state
+    must cover late lines needs to keep a month open for about the longest delay.
+    Lines reduce to (order, load day) counts before the orders are joined, so
+    copies and a very large order combine map-side.
+    """
+    loads = star.fact.groupBy("ord_id", F.to_date("loaded_at").alias("_load_day")).agg(F.count(F.lit(1)).alias("_n"))
+    dated = star.orders.where(F.col("order_date").isNotNull()).select("ord_id", "order_date")
+    rows = loads.join(dated, "ord_id").select(
+        order_month(F.col("order_date")).alias("order_month"),
+        F.datediff("_load_day", "order_date").alias("_d"),
+        "_n",
+    )
+    d, n = F.col("_d"), F.col("_n")
+
+    def lines_in(low, high):
+        cond = d.isNotNull()
+        if low is not None:
+            cond = cond & (d >= low)
+        if high is not None:
+            cond = cond & (d <= high)
+        return F.coalesce(F.sum(F.when(cond, n)), F.lit(0)).cast("bigint")
+
+    out = rows.groupBy("order_month").agg(
+        F.sum(n).cast("bigint").alias("line_count"),
+        *[lines_in(low, high).alias(name) for name, low, high in ARRIVAL_BANDS],
+        F.sum(d * n).alias("_days"),
+        F.sum(F.when(d.isNotNull(), n)).alias("_known"),
+        F.max(d).cast("bigint").alias("max_delay_days"),
+    )
+    return out.select(
+        "order_month",
+        "line_count",
+        *[name for name, _, _ in ARRIVAL_BANDS],
+        mean2(F.col("_days"), F.col("_known")).alias("mean_delay_days"),
+        "max_delay_days",
+        pct2(F.col("later_lines"), F.col("_known")).alias("late_pct"),
+    ).orderBy("order_month")
+
+
+def _band_sql(low, high) -> str:
+    parts = ["d IS NOT NULL"] + ([f"d >= {low}"] if low is not None else []) + ([f"d <= {high}"] if high is not None else [])
+    return f"CAST(count(*) FILTER (WHERE {' AND '.join(parts)}) AS BIGINT)"
+
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH r AS (
+  SELECT {q.month('o.order_date')} AS order_month, date_diff('day', o.order_date, CAST(m.loaded_at AS DATE)) AS d
+  FROM market_fact_full m JOIN orders_dimen o ON m.ord_id = o.ord_id
+  WHERE o.order_date IS NOT NULL)
+SELECT order_month, CAST(count(*) AS BIGINT) AS line_count,
+       {', '.join(f'{_band_sql(low, high)} AS {name}' for name, low, high in ARRIVAL_BANDS)},
+       {q.ratio2('sum(d)', 'count(d)')} AS mean_delay_days, CAST(max(d) AS BIGINT) AS max_delay_days,
+       {q.pct2('count(*) FILTER (WHERE d > 30)', 'count(d)')} AS late_pct
+FROM r GROUP BY 1
+"""

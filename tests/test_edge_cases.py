@@ -148,3 +148,41 @@ def test_loss_lines_candidate_growth_is_exact(spark, data_dir):
     want = kpis.loss_making_lines(big, 25, first_candidates=everything).collect()
     for start in (1, 3, 25):
         assert kpis.loss_making_lines(big, 25, first_candidates=start).collect() == want
+
+
+def test_late_arrival_profile_bands_and_utc_days(spark):
+    import datetime
+
+    from martlens.sources.star import CUSTOMERS, FACT, ORDERS, PRODUCTS, SCHEMAS, SHIPMENTS, star_from_tables
+
+    utc = datetime.timezone.utc
+
+    def line(key, ord_id, loaded):
+        return (key, ord_id, 1, 1, 1, D("1.00"), D("0.00"), 1, D("0.00"), D("0.00"), None, loaded)
+
+    fact = [
+        line("a", 1, datetime.datetime(2020, 1, 10, 23, 59, 59, tzinfo=utc)),  # order day
+        line("a", 1, datetime.datetime(2020, 1, 10, 23, 59, 59, tzinfo=utc)),  # a copy counts again
+        line("b", 1, datetime.datetime(2020, 1, 11, 0, 0, 0, tzinfo=utc)),  # next day
+        line("c", 1, datetime.datetime(2020, 1, 9, 12, 0, 0, tzinfo=utc)),  # before the order day
+        line("d", 2, datetime.datetime(2020, 3, 15, 8, 0, 0, tzinfo=utc)),  # 44 days, order stored twice
+        line("e", 3, datetime.datetime(2020, 1, 20, tzinfo=utc)),  # order without a date
+        line("f", 4, datetime.datetime(2020, 1, 20, tzinfo=utc)),  # order without a row
+        line("g", 5, datetime.datetime(2020, 2, 8, tzinfo=utc)),  # 7 days
+        line("h", 5, datetime.datetime(2020, 2, 9, tzinfo=utc)),  # 8 days
+    ]
+    day = datetime.date.fromisoformat
+    order_rows = [(1, day("2020-01-10"), "HIGH"), (2, day("2020-01-31"), "HIGH"), (2, day("2020-01-31"), "LOW"),
+                  (3, None, "LOW"), (5, day("2020-02-01"), "LOW")]
+    star = star_from_tables({
+        FACT: spark.createDataFrame(fact, SCHEMAS[FACT]),
+        CUSTOMERS: spark.createDataFrame([(1, "Ash", "Town", "State", "CONSUMER")], SCHEMAS[CUSTOMERS]),
+        ORDERS: spark.createDataFrame(order_rows, SCHEMAS[ORDERS]),
+        PRODUCTS: spark.createDataFrame([(1, "Technology", "Phones")], SCHEMAS[PRODUCTS]),
+        SHIPMENTS: spark.createDataFrame([(1, "AIR", None)], SCHEMAS[SHIPMENTS]),
+    })
+    rows = [tuple(r) for r in kpis.late_arrival_profile(star).collect()]
+    assert rows == [
+        ("2020-01", 6, 1, 2, 1, 0, 2, D("14.67"), 44, D("33.33")),
+        ("2020-02", 2, 0, 0, 1, 1, 0, D("7.50"), 8, D("0.00")),
+    ]
