@@ -72,6 +72,7 @@ def run_daily_sales(lines: DataFrame, star: Star, target: str, checkpoint: str,
 
 
 def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
+    """Daily sales, profit and line count kept at `target`, money rounded; no rows before any batch."""
     empty = spark.createDataFrame([], "order_date date, _sales decimal(22,2), _profit decimal(22,2), line_count bigint")
     return _read_or(spark, target, empty).select(
         "order_date",
@@ -180,6 +181,7 @@ def run_segment_monthly(lines: DataFrame, star: Star, target: str, checkpoint: s
 
 
 def read_segment_monthly(spark: SparkSession, target: str) -> DataFrame:
+    """The segment-month table kept at `target`, money rounded; no rows before any batch."""
     empty = spark.createDataFrame(
         [], "customer_segment string, order_month string, order_count bigint, _sales decimal(22,2), _profit decimal(22,2)"
     )
