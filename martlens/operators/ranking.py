@@ -22,6 +22,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _PID, _MID, _OFF, _TOTAL = "_rk_pid", "_rk_mid", "_rk_offset", "_rk_total"
 
@@ -98,7 +99,16 @@ def ranks(
     number of rows in the group. Equal to the window functions of the same name.
     """
     v = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_last()
-    order = [F.col(p).asc_nulls_first() for p in partition_by] + [v] + list(tiebreak)
+    # The remaining columns end the sort, so a run of equal values (a hot value,
+    # or one group with many equal values) is split over range partitions
+    # instead of landing on one; ranks do not depend on the order within a run.
+    used = {*partition_by, value}
+    rest = [
+        F.col(f.name).asc_nulls_first()
+        for f in df.schema.fields
+        if f.name not in used and not isinstance(f.dataType, T.MapType)
+    ]
+    order = [F.col(p).asc_nulls_first() for p in partition_by] + [v] + list(tiebreak) + rest
     rn = "_rk_rn"
     out = row_numbers(df, order, rn, total="_rk_all", num_partitions=num_partitions)
     if partition_by:

@@ -65,3 +65,18 @@ def test_single_row_and_empty_input(spark):
     assert r["pr"] == 0.0
     empty = one.limit(0)
     assert ranks(empty, "v", rank="rk", total="n").count() == 0
+
+
+def test_ranks_without_tiebreak_on_a_hot_value(spark):
+    rnd = random.Random(5)
+    # most rows share one value, and one group holds most rows; some rows repeat exactly
+    rows = [(i % 997, 0 if rnd.random() < 0.7 else rnd.randint(1, 4), Decimal("9.99") if rnd.random() < 0.6 else Decimal(rnd.randint(0, 50)))
+            for i in range(2000)]
+    df = spark.createDataFrame(rows, "id bigint, g bigint, v decimal(12,2)")
+    mine = ranks(df, "v", partition_by=["g"], rank="rk", total="n", num_partitions=6)
+    wr = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    ref = df.select("id", "g", "v", F.rank().over(wr).alias("rk"), F.count(F.lit(1)).over(Window.partitionBy("g")).alias("n"))
+    assert sorted(map(tuple, mine.select("id", "g", "v", "rk", "n").collect())) == sorted(map(tuple, ref.collect()))
+    glob = ranks(df, "v", rank="rk", num_partitions=6)
+    ref = df.select("id", "g", "v", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("rk"))
+    assert sorted(map(tuple, glob.select("id", "g", "v", "rk").collect())) == sorted(map(tuple, ref.collect()))
