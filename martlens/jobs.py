@@ -161,6 +161,10 @@ def customer_retention_by_cohort(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_retention_by_cohort(load_star(spark, source))
 
 
+def segment_category_mix(spark: SparkSession, source: str) -> DataFrame:
+    return customers.segment_category_mix(load_star(spark, source))
+
+
 def discount_band_by_segment(spark: SparkSession, source: str) -> DataFrame:
     return customers.discount_band_by_segment(load_star(spark, source))
 

@@ -552,6 +552,48 @@ FROM a JOIN s ON a.cohort_month = s.cohort_month
 """
 
 
+def segment_category_mix(star: Star) -> DataFrame:
+    """Each customer segment's sales split by product category, with the category's share of the segment.
+
+    Lines join cust_dimen and prod_dimen. Per (segment, category) pair present:
+    rounded sales, distinct orders, and `segment_share_pct` = 100 · category
+    sales / segment sales from unrounded sums, rounded to 2. The pairs are at
+    most segments × categories rows, so the segment total is a window on them.
+    """
+    pairs = summarize(
+        star.fact,
+        ["customer_segment", "product_category"],
+        {"total_sales": M.sum_money("sales"), "order_count": M.distinct_count("ord_id"), "_raw": M.raw_sum("sales")},
+        [
+            (star.customers.select("cust_id", "customer_segment"), "cust_id"),
+            (star.products.select("prod_id", "product_category"), "prod_id"),
+        ],
+    )
+    segment = F.sum("_raw").over(Window.partitionBy("customer_segment"))
+    return pairs.select(
+        "customer_segment",
+        "product_category",
+        "total_sales",
+        "order_count",
+        pct2(F.col("_raw"), segment).alias("segment_share_pct"),
+        "_raw",
+    ).orderBy(
+        F.col("customer_segment").asc_nulls_first(), F.col("_raw").desc_nulls_last(), F.col("product_category").asc_nulls_first()
+    ).drop("_raw")
+
+
+SEGMENT_CATEGORY_MIX_SQL = f"""
+WITH g AS (
+  SELECT c.customer_segment, p.product_category, sum(m.sales) AS raw_sales, count(DISTINCT m.ord_id) AS order_count
+  FROM market_fact_full m JOIN cust_dimen c ON m.cust_id = c.cust_id JOIN prod_dimen p ON m.prod_id = p.prod_id
+  GROUP BY 1, 2)
+SELECT customer_segment, product_category, {q.money('raw_sales')} AS total_sales,
+       CAST(order_count AS BIGINT) AS order_count,
+       {q.pct2('raw_sales', 'sum(raw_sales) OVER (PARTITION BY customer_segment)')} AS segment_share_pct
+FROM g
+"""
+
+
 def discount_band_by_segment(star: Star) -> DataFrame:
     """Lines, sales, profit and margin per (customer segment, discount band)."""
     lines = star.fact.withColumn("discount_band", discount_band(F.col("discount")))
