@@ -594,6 +594,74 @@ FROM g
 """
 
 
+def customer_rfm_scores(star: Star, levels: int = 5) -> DataFrame:
+    """Recency, frequency and monetary scores (1..levels, higher is better) per buying customer.
+
+    Lines join cust_dimen and orders_dimen; one row per (cust_id, customer_name).
+    recency_days counts from the customer's last order date to the latest order
+    date over all joined lines (NULL when the customer has no dated order). Each
+    score is an equal-count bucket: r_score by recency ascending (NULL last),
+    f_score by distinct orders descending, m_score by unrounded sales descending
+    (NULL last), ties broken by cust_id then customer_name; the best bucket
+    scores `levels`. `rfm_cell` joins the three scores, e.g. '545'. The latest
+    date is a scalar subquery and every bucket comes from a range-partitioned
+    sort, so no task holds all customers.
+    """
+    groups = summarize(
+        star.fact,
+        ["cust_id", "customer_name"],
+        {
+            "last_order_date": M.maximum("order_date"),
+            "order_count": M.distinct_count("ord_id"),
+            "total_sales": M.sum_money("sales"),
+            "_raw": M.raw_sum("sales"),
+        },
+        [(star.customers.select("cust_id", "customer_name"), "cust_id"), (star.orders.select("ord_id", "order_date"), "ord_id")],
+    )
+    latest = groups.agg(F.max("last_order_date")).scalar()
+    scored = groups.withColumn("recency_days", F.datediff(latest, F.col("last_order_date")).cast("bigint"))
+    ties = [F.col("cust_id").asc_nulls_first(), F.col("customer_name").asc_nulls_first()]
+    for name, order in (
+        ("r_score", F.col("recency_days").asc_nulls_last()),
+        ("f_score", F.col("order_count").desc_nulls_last()),
+        ("m_score", F.col("_raw").desc_nulls_last()),
+    ):
+        scored = quantile_buckets(scored, [order, *ties], levels, "_bucket")
+        scored = scored.withColumn(name, (F.lit(levels + 1) - F.col("_bucket")).cast("bigint")).drop("_bucket")
+    return scored.select(
+        "cust_id",
+        "customer_name",
+        "last_order_date",
+        "recency_days",
+        "order_count",
+        "total_sales",
+        "r_score",
+        "f_score",
+        "m_score",
+        F.concat_ws("", "r_score", "f_score", "m_score").alias("rfm_cell"),
+    ).orderBy("cust_id", "customer_name")
+
+
+CUSTOMER_RFM_SCORES_SQL = f"""
+WITH g AS (
+  SELECT m.cust_id, c.customer_name, max(o.order_date) AS last_order_date,
+         count(DISTINCT m.ord_id) AS order_count, sum(m.sales) AS raw_sales
+  FROM market_fact_full m JOIN cust_dimen c ON m.cust_id = c.cust_id JOIN orders_dimen o ON m.ord_id = o.ord_id
+  GROUP BY 1, 2),
+r AS (SELECT *, CAST(date_diff('day', last_order_date, (SELECT max(last_order_date) FROM g)) AS BIGINT) AS recency_days FROM g),
+s AS (
+  SELECT *,
+         6 - ntile(5) OVER (ORDER BY recency_days ASC NULLS LAST, cust_id ASC NULLS FIRST, customer_name ASC NULLS FIRST) AS r_score,
+         6 - ntile(5) OVER (ORDER BY order_count DESC NULLS LAST, cust_id ASC NULLS FIRST, customer_name ASC NULLS FIRST) AS f_score,
+         6 - ntile(5) OVER (ORDER BY raw_sales DESC NULLS LAST, cust_id ASC NULLS FIRST, customer_name ASC NULLS FIRST) AS m_score
+  FROM r)
+SELECT cust_id, customer_name, last_order_date, recency_days, CAST(order_count AS BIGINT) AS order_count,
+       {q.money('raw_sales')} AS total_sales, CAST(r_score AS BIGINT) AS r_score, CAST(f_score AS BIGINT) AS f_score,
+       CAST(m_score AS BIGINT) AS m_score, concat(r_score, f_score, m_score) AS rfm_cell
+FROM s
+"""
+
+
 def discount_band_by_segment(star: Star) -> DataFrame:
     """Lines, sales, profit and margin per (customer segment, discount band)."""
     lines = star.fact.withColumn("discount_band", discount_band(F.col("discount")))

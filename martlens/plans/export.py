@@ -51,6 +51,7 @@ SUITE: dict[str, Callable[[Star], DataFrame]] = {
     "customer_retention_by_cohort": customers.customer_retention_by_cohort,
     "discount_band_by_segment": customers.discount_band_by_segment,
     "segment_category_mix": customers.segment_category_mix,
+    "customer_rfm_scores": customers.customer_rfm_scores,
     "category_performance": products.category_performance,
     "subcategory_performance": products.subcategory_performance,
     "high_sales_low_margin_subcategories": products.high_sales_low_margin_subcategories,
