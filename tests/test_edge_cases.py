@@ -186,3 +186,16 @@ def test_late_arrival_profile_bands_and_utc_days(spark):
         ("2020-01", 6, 1, 2, 1, 0, 2, D("14.67"), 44, D("33.33")),
         ("2020-02", 2, 0, 0, 1, 1, 0, D("7.50"), 8, D("0.00")),
     ]
+
+
+def test_rfm_scores_by_hand(star):
+    # Latest joined order date is 2022-06-01 (the orphan line of 2022-06-30 drops out);
+    # four customers over five levels take buckets 1-4, scored 5-2; equal sales tie by cust_id.
+    rows = {r["cust_id"]: (r["recency_days"], r["order_count"], r["total_sales"], r["rfm_cell"])
+            for r in customers.customer_rfm_scores(star).collect()}
+    assert rows == {
+        1: (822, 4, D("10000.00"), "255"),
+        2: (517, 1, D("9999.99"), "334"),
+        3: (150, 2, D("9999.99"), "443"),
+        4: (0, 1, D("0.00"), "522"),
+    }
