@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm.text import WHITE_SPACE, byte_texts, documents, slices, stored, with_row_id
+from martlens.llm.text import WHITE_SPACE, byte_texts, documents, row_id, slices, stored, without_rows
 
 WINDOW = 32
 CUT_MASK = np.uint32(0xFFF00000)  # a cut every 4096 bytes on average
@@ -107,7 +107,7 @@ def verified_digest_size(docs: DataFrame, text_col: str = "text", digest_bytes:
 def exact_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", digest_bytes: int = 16
 ) -> DataFrame:
-    """Group the rows of a stored table whose texts are equal but for white space.
+    """Group the rows of a Parquet table whose texts are equal but for white space.
 
     Returns (row_id, id_col, keep_id, group_size, kept, text_sha256) for every row. Of each group the
     text with the most code points in its original form stays; ties go to the smallest identifier
@@ -115,7 +115,7 @@ def exact_duplicates(
     texts, and texts of white space alone, form one group.
     """
     digest_bytes = verified_digest_size(docs, text_col, digest_bytes)
-    slim = with_row_id(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    slim = docs.select(row_id(docs).alias("row_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     read = slim.select(
         "row_id", "id", F.coalesce(F.length("text"), F.lit(0)).alias("n_points"), recipe_of(F.col("text").cast("binary"), digest_bytes).alias("r")
     )
@@ -133,9 +133,8 @@ def exact_duplicates(
 
 
 def without_exact_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of a stored table that `exact_duplicates` keeps, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).where("not kept").select(F.col("row_id").alias("_row"))
-    return with_row_id(docs, "_row").join(dropped, "_row", "left_anti").drop("_row")
+    """The rows of a Parquet table that `exact_duplicates` keeps, with all their columns."""
+    return without_rows(docs, exact_duplicates(docs, id_col, text_col).where("not kept"))
 
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:

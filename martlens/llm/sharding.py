@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlens.llm.text import documents, stored, with_row_id
+from martlens.llm.text import documents, row_id, stored
 
 SHARDS = 24
 ROUNDS = 6
@@ -99,12 +99,12 @@ def balanced_shards(rows: DataFrame, n_shards: int = SHARDS, rounds: int = ROUND
 
 
 def shard_table(docs: DataFrame, n_shards: int = SHARDS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Shard and slot (gapless from 0 in each shard) of every row of a stored table; equal texts are linked.
+    """Shard and slot (gapless from 0 in each shard) of every row of a Parquet table; equal texts are linked.
 
     `size` is the text's UTF-8 bytes plus 8 for the row. Null texts have no bytes, the checksum of an
     empty text, and no link.
     """
-    slim = with_row_id(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
+    slim = docs.select(row_id(docs).alias("row_id"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     rows = slim.select(
         "row_id",
         "id",

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm.components import connected_components
-from martlens.llm.text import LOWER_ASCII, byte_texts, documents, stored, with_row_id
+from martlens.llm.text import LOWER_ASCII, byte_texts, documents, row_id, stored, without_rows
 
 SHINGLE_WORDS = 4
 MAX_BITS = 4
@@ -175,15 +175,15 @@ def near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_bits: int = MAX_BITS,
 ) -> DataFrame:
-    """Group the rows of a stored table whose fingerprints are linked, directly or through others.
+    """Group the rows of a Parquet table whose fingerprints are linked, directly or through others.
 
     Returns (row_id, id_col, fingerprint, component_id, kept) for every row. component_id is the
     smallest identifier of the group (null only if all are null); `kept` marks one row of each group,
     that with the smallest identifier, then the first stored one. Texts without words share
     fingerprint 0, which is linked like any other.
     """
-    slim = with_row_id(docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")))
-    prints = stored(slim.select("row_id", "id", fingerprint_of(F.col("text").cast("binary"), shingle_words).alias("fp")), "simhash")
+    fingerprint = fingerprint_of(F.col(text_col).cast("binary"), shingle_words)
+    prints = stored(docs.select(row_id(docs).alias("row_id"), F.col(id_col).alias("id"), fingerprint.alias("fp")), "simhash")
     classes = connected_components(near_links(prints.select("fp").distinct(), max_bits))
     classes = classes.select(F.col("node").alias("fp"), "component")
     first = F.min(F.struct(F.col("id").isNull().alias("n"), "id", "row_id"))
@@ -201,9 +201,8 @@ def near_duplicates(
 
 
 def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row of each near-duplicate group of a stored table, with all its columns."""
-    dropped = near_duplicates(docs, id_col, text_col).where("not kept").select(F.col("row_id").alias("_row"))
-    return with_row_id(docs, "_row").join(dropped, "_row", "left_anti").drop("_row")
+    """One row of each near-duplicate group of a Parquet table, with all its columns."""
+    return without_rows(docs, near_duplicates(docs, id_col, text_col).where("not kept"))
 
 
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

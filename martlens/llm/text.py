@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.session import run_dir
@@ -78,10 +78,17 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def with_row_id(df: DataFrame, name: str = "row_id") -> DataFrame:
-    """Number the rows of a stored table, so that repeated and null identifiers stay apart.
+def row_id(df: DataFrame) -> Column:
+    """What tells a row of a Parquet table apart, even if its identifier is null or repeated: file and place.
 
-    The numbers follow the table's files: they are the same each time the scan runs.
+    It is the same in every scan, whatever executors take part and however the files are split.
     """
-    return df.withColumn(name, F.monotonically_increasing_id())
+    place = df.metadataColumn("_metadata")
+    return F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))
 
+
+def without_rows(df: DataFrame, dropped: DataFrame) -> DataFrame:
+    """A Parquet table without the rows whose `row_id` is in `dropped`, with all its columns."""
+    name = "_".join(["row", *df.columns])
+    gone = dropped.select(F.col("row_id").alias(name))
+    return df.withColumn(name, row_id(df)).join(gone, name, "left_anti").drop(name)
