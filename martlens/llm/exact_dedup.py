@@ -121,7 +121,7 @@ def exact_duplicates(
     )
     recipes = stored(read.select("row_id", "id", "n_points", "r.sha256", "r.recipe"), "exact-dedup")
     rank = F.struct((-F.col("n_points")).alias("p"), F.col("id").isNull().alias("n"), "id", "row_id")
-    groups = recipes.groupBy("recipe").agg(F.min(rank).alias("best"), F.count("*").alias("group_size"))
+    groups = stored(recipes.groupBy("recipe").agg(F.min(rank).alias("best"), F.count("*").alias("group_size")), "exact-dedup")
     return recipes.join(groups, "recipe").select(
         "row_id",
         F.col("id").alias(id_col),
