@@ -9,8 +9,9 @@ Of each suffix only the first 100 bytes matter, and most suffixes need no place
    front-coded: a string is written without the bytes it shares with the string before it. Runs are
    merged by a loser tree that carries common prefix lengths and never reads a known prefix again.
    Equal strings meet, and all but the earliest are repeats.
-3. Different spans of one name may still share some windows. They are cut into shorter spans with a
-   longer gram and sorted again, in the end window by window.
+3. Different spans of one name may still share some windows. They lie side by side in the merged order,
+   where their windows are compared. A very frequent name's spans are too many for that: they are dealt
+   out by content, and those that differ are sorted again window by window.
 """
 
 from __future__ import annotations
@@ -29,7 +30,8 @@ from pyspark.sql.window import Window
 from martlens.llm.text import byte_texts, documents, slices, stored
 
 LENGTH = 100
-GRAMS = (32, 80, 100)
+GRAM = 32
+FREQUENT = 5000
 RUN_BYTES = 48 << 20
 STRINGS_PER_PART = 50_000
 NAME_BYTES = 8
@@ -165,10 +167,11 @@ def merged(runs: list[Run]) -> Iterator[tuple[bytes, int, Place]]:
 
 
 _SENT = "part long, hot boolean, block binary, row long, first long, end long"
-_FOUND = "id long, row long, first long, end long, text binary, hot boolean"
+_FOUND = "id long, row long, first long, end long, text binary"
 _KINDS = {"long": pa.int64(), "binary": pa.binary(), "boolean": pa.bool_()}
 
 Named = tuple[bytes, Place, bool]  # a span's name and text, its place, and whether the name is very frequent
+Stretch = tuple[int, int, int]  # row, first and end
 
 
 def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
@@ -177,7 +180,22 @@ def _batch(schema: str, rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, _KINDS[k]) for c, (_, k) in zip(columns, fields, strict=True)], [n for n, _ in fields])
 
 
-def sent_runs(strings: Iterator[Named], parts: int) -> Iterator[pa.RecordBatch]:
+def united(stretches: list[Stretch]) -> Iterator[Stretch]:
+    """The same places in as few stretches as possible."""
+    stretches.sort()
+    at = first = end = -1
+    for row, a, b in stretches:
+        if row == at and a <= end:
+            end = max(end, b)
+            continue
+        if at >= 0:
+            yield at, first, end
+        at, first, end = row, a, b
+    if at >= 0:
+        yield at, first, end
+
+
+def sent_runs(strings: Iterator[Named], parts: int, run_bytes: int) -> Iterator[pa.RecordBatch]:
     """Sort strings into a run for each part, in pieces of bounded size; repeats within a piece are found at once.
 
     A part is a range of names. Strings of a very frequent name are dealt out by their whole content.
@@ -186,42 +204,61 @@ def sent_runs(strings: Iterator[Named], parts: int) -> Iterator[pa.RecordBatch]:
     def sent(piece: list[Named]) -> pa.RecordBatch:
         piece.sort()
         runs: dict[tuple[int, bool], Run] = {}
-        rows, last = [], None
+        repeated, last = [], None
         for string, place, hot in piece:
-            part = zlib.crc32(string) % parts if hot else int.from_bytes(string[:NAME_BYTES]) * parts >> 64
-            if string != last:
-                runs.setdefault((part, hot), Run()).add(string, place)
-            else:  # of equal strings the earliest comes first
-                rows.append((place[2] % parts, False, None, place[1], place[2], place[2] + len(string) - NAME_BYTES))
+            if string == last:  # of equal strings the earliest comes first
+                repeated.append((place[1], place[2], place[2] + len(string) - NAME_BYTES))
+                continue
             last = string
-        return _batch(_SENT, [*rows, *((*key, run.packed(), None, None, None) for key, run in runs.items())])
+            part = zlib.crc32(string) % parts if hot else int.from_bytes(string[:NAME_BYTES]) * parts >> 64
+            runs.setdefault((part, hot), Run()).add(string, place)
+        rows = [(row % parts, False, None, row, first, end) for row, first, end in united(repeated)]
+        return _batch(_SENT, rows + [(*key, run.packed(), None, None, None) for key, run in runs.items()])
 
     piece, size = [], 0
     for string in strings:
         piece.append(string)
         size += len(string[0]) + 200
-        if size > RUN_BYTES:
+        if size > run_bytes:
             yield sent(piece)
             piece, size = [], 0
     yield sent(piece)
 
 
+def shared_windows(strings: list[tuple[Place, bytes]]) -> Iterator[Stretch]:
+    """Stretches of different strings of one name whose windows also stand in an earlier one."""
+    seen: set[bytes] = set()
+    for (_, row, first), string in sorted(strings):
+        for at in range(NAME_BYTES, len(string) - LENGTH + 1):
+            window = string[at : at + LENGTH]
+            if window in seen:
+                yield row, first + at - NAME_BYTES, first + at - NAME_BYTES + LENGTH
+            else:
+                seen.add(window)
+
+
 def met(blocks: list[bytes], hot: bool) -> Iterator[tuple]:
-    """Merge the runs of a part: repeats, and the earliest of each different string whose name has several."""
-    last: tuple[bytes, Place] | None = None
-    open_ = hot
+    """Merge the runs of a part into repeats, and for very frequent names the earliest of each different string."""
+    repeated: list[Stretch] = []
+    group: list[tuple[Place, bytes]] = []  # different strings of one name, each at its earliest place
     for string, shared, place in merged([Run.unpacked(block) for block in blocks]):
-        if last and string == last[0]:
-            first, later = sorted((last[1], place))
-            last = string, first
-            yield None, later[1], later[2], later[2] + len(string) - NAME_BYTES, None, None
+        if group and string == group[-1][1]:
+            first, later = sorted((group[-1][0], place))
+            group[-1] = first, string
+            repeated.append((later[1], later[2], later[2] + len(string) - NAME_BYTES))
             continue
-        same_name = last is not None and shared >= NAME_BYTES
-        if last and (open_ or same_name):
-            yield *last[1], None, last[0][NAME_BYTES:], hot
-        last, open_ = (string, place), hot or same_name
-    if last and open_:
-        yield *last[1], None, last[0][NAME_BYTES:], hot
+        if group and (hot or shared < NAME_BYTES):
+            if hot:
+                yield *group[0][0], None, group[0][1][NAME_BYTES:]
+            elif len(group) > 1:
+                repeated += shared_windows(group)
+            group = []
+        group.append((place, string))
+    if hot and group:
+        yield *group[0][0], None, group[0][1][NAME_BYTES:]
+    repeated += shared_windows(group) if len(group) > 1 else ()
+    for row, first, end in united(repeated):
+        yield None, row, first, end, None
 
 
 def sorted_strings(sent: DataFrame) -> DataFrame:
@@ -233,7 +270,7 @@ def sorted_strings(sent: DataFrame) -> DataFrame:
             rows = []
             for part, hot, block, row, first, end in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 if block is None:
-                    rows.append((None, row, first, end, None, None))
+                    rows.append((None, row, first, end, None))
                     continue
                 if (part, hot) != at and blocks:
                     rows += met(blocks, at[1])
@@ -247,7 +284,7 @@ def sorted_strings(sent: DataFrame) -> DataFrame:
     return stored(sent.repartition("part").sortWithinPartitions("part", "hot").mapInArrow(merge, _FOUND), "repeats")
 
 
-def repeated_spans(texts: DataFrame, k: int) -> DataFrame:
+def repeated_spans(texts: DataFrame, k: int, run_bytes: int) -> DataFrame:
     """(name, row, span, total) of the spans of (row, text) whose name occurs more than once.
 
     `span` is start * 256 + windows. Of equal names in a piece of a task only the first is counted with
@@ -257,7 +294,7 @@ def repeated_spans(texts: DataFrame, k: int) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, texts = batch.column(0).to_numpy(), byte_texts(batch.column(1))
-            for a, b in slices(texts, RUN_BYTES):
+            for a, b in slices(texts, run_bytes):
                 found = [(x + a + owner, *rest) for x, y in slices(texts[a:b], 1 << 18) for owner, *rest in [spans(texts[a + x : a + y], k)]]
                 owner, start, windows, names = (np.concatenate(c) for c in zip(*found, strict=True))
                 _, first, total = np.unique(names, return_index=True, return_counts=True)
@@ -272,47 +309,41 @@ def repeated_spans(texts: DataFrame, k: int) -> DataFrame:
     return found.withColumn("total", total).where("n = 0 or total > 1").select("name", "row", "span", "total")
 
 
-def repeats(docs: DataFrame) -> DataFrame:
+def repeats(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     """(row, first, end) of stretches of (id, row, text) made of 100-byte strings that also start earlier.
 
     Earlier is a smaller id, then a smaller row, then a smaller start. Stretches may overlap.
     """
-    names = stored(repeated_spans(docs.select("row", "text"), GRAMS[0]), "repeats")
-    count = names.count()
-    parts = count // STRINGS_PER_PART + 1
-    frequent = names.where(F.col("total") > count // (4 * parts) + 100).select("name").distinct().collect()  # a few for each part
-    hot = docs.sparkSession.sparkContext.broadcast({r.name for r in frequent})
+    names = stored(repeated_spans(docs.select("row", "text"), GRAM, run_bytes), "repeats")
+    parts = names.count() // STRINGS_PER_PART + 1
+    frequent = names.where(F.col("total") > FREQUENT).select("name", F.lit(1).alias("hot")).distinct()
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[Named]:
         for batch in batches:
             for i, row, text, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                for name, span in zip(own[::2], own[1::2], strict=True):
+                for name, span, hot in zip(own[::3], own[1::3], own[2::3], strict=True):
                     first = span >> 8
                     content = text[first : first + (span & 255) + LENGTH - 1]
-                    yield name.to_bytes(NAME_BYTES, signed=True) + content, (i, row, first), name in hot.value
+                    yield name.to_bytes(NAME_BYTES, signed=True) + content, (i, row, first), hot == 1
 
-    own = names.groupBy("row").agg(F.flatten(F.collect_list(F.array("name", "span"))).alias("own"))
-    found = sorted_strings(docs.join(own, "row").select("id", "row", "text", "own").mapInArrow(lambda b: sent_runs(strings(b), parts), _SENT))
-    covered = found
-    for k in GRAMS[1:]:
-        found = sorted_strings(shorter_spans(found.where("text is not null"), k))
-        covered = covered.union(found)
-    return covered.where("end is not null").select("row", "first", "end")
+    spans_of = F.flatten(F.collect_list(F.array("name", "span", F.coalesce("hot", F.lit(0)).cast("long"))))
+    own = names.join(frequent, "name", "left").groupBy("row").agg(spans_of.alias("own"))
+    found = sorted_strings(docs.join(own, "row").select("id", "row", "text", "own").mapInArrow(lambda b: sent_runs(strings(b), parts, run_bytes), _SENT))
+    single = sorted_strings(windows(found.where("text is not null"), run_bytes))
+    return found.union(single).where("end is not null").select("row", "first", "end")
 
 
-def shorter_spans(found: DataFrame, k: int) -> DataFrame:
-    """Cut open strings into spans named by longer grams, as sorted runs."""
-    parts = found.count() * 8 // STRINGS_PER_PART + 1
+def windows(found: DataFrame, run_bytes: int) -> DataFrame:
+    """Every window of the open strings, as sorted runs that are dealt out by content."""
+    parts = found.count() * GRAM // STRINGS_PER_PART + 1
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[Named]:
         for batch in batches:
-            ids, rows, firsts, texts, hot = (c.to_pylist() for c in batch.columns)
-            for a, b in slices(texts, 1 << 18):
-                for i, start, windows, name in zip(*(c.tolist() for c in spans(texts[a:b], k)), strict=True):
-                    content = texts[a + i][start : start + windows + LENGTH - 1]
-                    yield name.to_bytes(NAME_BYTES) + content, (ids[a + i], rows[a + i], firsts[a + i] + start), hot[a + i]
+            for i, row, first, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                for at in range(len(text) - LENGTH + 1):
+                    yield bytes(NAME_BYTES) + text[at : at + LENGTH], (i, row, first + at), True
 
-    return found.select("id", "row", "first", "text", "hot").mapInArrow(lambda b: sent_runs(strings(b), parts), _SENT)
+    return found.select("id", "row", "first", "text").mapInArrow(lambda b: sent_runs(strings(b), parts, run_bytes), _SENT)
 
 
 def with_row_numbers(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -347,17 +378,17 @@ def kept_bytes(text: Column, stretches: Column) -> Column:
     return F.arrow_udf(read, "kept binary, n_removed long, n_spans long").asNondeterministic()(text, stretches)
 
 
-def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", run_bytes: int = RUN_BYTES) -> DataFrame:
     """Remove from a Parquet table's texts every byte of a 100-byte string that also starts earlier.
 
     Texts are UTF-8 bytes; a null text is empty. Earlier is a smaller identifier (an integer, null last),
     then an earlier row, then an earlier start in the text. Strings are compared as they stand in the
     input and never cross texts. Returns id_col, n_bytes, n_removed, n_spans (stretches removed) and
-    `kept`, the bytes left over, which may cut a character.
+    `kept`, the bytes left over, which may cut a character. A task sorts about `run_bytes` at once.
     """
     numbered = with_row_numbers(docs, id_col, text_col)
     ordered = numbered.where(F.octet_length("text") >= LENGTH).withColumn("id", F.coalesce("id", F.lit((1 << 63) - 1)))
-    own = repeats(ordered).groupBy("row").agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("own"))
+    own = repeats(ordered, run_bytes).groupBy("row").agg(F.flatten(F.collect_list(F.array("first", "end"))).alias("own"))
     found = numbered.join(own, "row", "left").select("id", "text", kept_bytes(F.col("text"), F.col("own")).alias("r"))
     return found.select(F.col("id").alias(id_col), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "r.n_removed", "r.n_spans", "r.kept")
 

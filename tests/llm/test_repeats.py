@@ -37,14 +37,14 @@ def _passages(seed):
     return texts + [shared[4] * 5, "ab" * 300, "ab" * 90]
 
 
-@pytest.mark.parametrize(("seed", "piece", "per_part"), [(1, 1 << 25, 50_000), (2, 3000, 7), (3, 20_000, 40)])
-def test_every_repeat_is_removed(spark, scratch, monkeypatch, seed, piece, per_part):
-    monkeypatch.setattr(repeats, "RUN_BYTES", piece)
+@pytest.mark.parametrize(("seed", "piece", "per_part", "frequent"), [(1, 1 << 25, 50_000, 5000), (2, 3000, 7, 0), (3, 20_000, 40, 8)])
+def test_every_repeat_is_removed(spark, scratch, monkeypatch, seed, piece, per_part, frequent):
+    monkeypatch.setattr(repeats, "FREQUENT", frequent)
     monkeypatch.setattr(repeats, "STRINGS_PER_PART", per_part)
     texts = list(enumerate(_passages(seed)))
     pick = random.Random(seed)
     mixed = pick.sample(texts, len(texts))
-    rows = repeats.without_repeats(table(spark, scratch, mixed)).collect()
+    rows = repeats.without_repeats(table(spark, scratch, mixed), run_bytes=piece).collect()
     assert sorted((*r[:4], bytes(r.kept)) for r in rows) == _expected(texts)
 
 
