@@ -31,8 +31,8 @@ from martlens.llm.text import byte_texts, documents, slices, stored
 
 LENGTH = 100
 GRAM = 32
-FREQUENT = 5000
-RUN_BYTES = 48 << 20
+FREQUENT = 2000
+RUN_BYTES = 16 << 20
 STRINGS_PER_PART = 50_000
 NAME_BYTES = 8
 
