@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from martlens.llm.text import byte_texts, documents, slices, stored
+from martlens.llm.text import byte_texts, documents, mix64, slices, stored
 
 LENGTH = 100
 GRAM = 32
@@ -70,7 +70,7 @@ def spans(texts: list[bytes], k: int) -> tuple[np.ndarray, ...]:
     start, count = change[:-1], np.diff(change)
     start, count = start[inside[start]], count[inside[start]]
     owner = np.searchsorted(limits, start, "right") - 1
-    return owner, start - limits[owner], count, names[start]
+    return owner, start - limits[owner], count, mix64(names[start])  # smallest hashes are small: spread them again
 
 
 def common_prefix(a: bytes, b: bytes, known: int) -> int:
