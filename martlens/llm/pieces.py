@@ -207,32 +207,43 @@ class Encoder:
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 
+def _decoded(contents: list[bytes], ends: list[int], ids: np.ndarray) -> list[bytes]:
+    """Texts of consecutive pieces, without the space set before each text."""
+    content = contents.__getitem__
+    return [b"".join(map(content, ids[a:b].tolist()))[1:] for a, b in zip(ends, ends[1:], strict=False)]
+
+
 def encode(text: Column, vocab: Pieces, spark: SparkSession) -> Column:
-    """Column function: the piece ids of a text. Null and empty texts have none."""
+    """Column function: `piece_ids` of a text, and whether decoding them gives it back (`round_trip`).
+
+    Null and empty texts have no pieces.
+    """
     shared = spark.sparkContext.broadcast(vocab)
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
             texts = byte_texts(batch)
-            ids = [own for first, end in slices(texts) for own in encoder.encode(texts[first:end])]
-            ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
-            yield pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))
+            for first, end in slices(texts):
+                own = texts[first:end]
+                ids = encoder.encode(own)
+                ends = np.cumsum([0] + [len(i) // 4 for i in ids]).astype(np.int32)
+                numbers = np.frombuffer(b"".join(ids), np.int32)
+                same = [a == b for a, b in zip(own, _decoded(shared.value.contents, ends.tolist(), numbers), strict=True)]
+                pieces = pa.ListArray.from_arrays(pa.array(ends), pa.array(numbers))
+                yield pa.StructArray.from_arrays([pieces, pa.array(same)], ["piece_ids", "round_trip"])
 
     read.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(read, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(read, "piece_ids array<int>, round_trip boolean").asNondeterministic()(text)
 
 
 def decode(ids: Column, vocab: Pieces, spark: SparkSession) -> Column:
-    """Column function: the text of piece ids, without the space set before it. Null ids give an empty text."""
+    """Column function: the text of piece ids. Null ids give an empty text."""
     shared = spark.sparkContext.broadcast(vocab.contents)
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        content = shared.value.__getitem__
         for batch in batches:
-            ends = batch.offsets.to_pylist()
-            numbers = batch.values.to_numpy(zero_copy_only=False)
-            texts = [b"".join(map(content, numbers[a:b].tolist()))[1:] for a, b in zip(ends, ends[1:], strict=False)]
+            texts = _decoded(shared.value, batch.offsets.to_pylist(), batch.values.to_numpy(zero_copy_only=False))
             yield pa.array(texts, pa.binary()).cast(pa.string())
 
     read.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
@@ -241,11 +252,9 @@ def decode(ids: Column, vocab: Pieces, spark: SparkSession) -> Column:
 
 def with_pieces(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", model_path: str | None = None) -> DataFrame:
     """(id_col, n_pieces, piece_ids, round_trip) per row; round_trip says that decoding gives the text back."""
-    vocab, spark = load_pieces(model_path), docs.sparkSession
-    slim = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    coded = slim.withColumn("piece_ids", encode(F.col("text").cast("binary"), vocab, spark))
-    same = decode(F.col("piece_ids"), vocab, spark) == F.col("text")
-    return coded.select(F.col("id").alias(id_col), F.size("piece_ids").cast("long").alias("n_pieces"), "piece_ids", same.alias("round_trip"))
+    coded = encode(F.col(text_col).cast("binary"), load_pieces(model_path), docs.sparkSession)
+    found = docs.select(F.col(id_col).alias("id"), coded.alias("r"))
+    return found.select(F.col("id").alias(id_col), F.size("r.piece_ids").cast("long").alias("n_pieces"), "r.piece_ids", "r.round_trip")
 
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:

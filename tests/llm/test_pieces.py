@@ -2,6 +2,7 @@ import random
 
 import pytest
 from odd_documents import odd_texts, table
+from pyspark.sql import functions as F
 
 from martlens.llm import pieces
 
@@ -37,6 +38,10 @@ def test_the_best_split_is_found():
 
 def test_whole_texts_come_back(spark, scratch):
     texts = odd_texts() + [(200, "▁ marker"), (201, "  two  spaces "), (202, "\x00\x7f emoji 🙂")]
-    rows = pieces.with_pieces(table(spark, scratch, texts)).collect()
+    found = pieces.with_pieces(table(spark, scratch, texts))
+    rows = found.collect()
     assert len(rows) == len(texts) and all(r.n_pieces == len(r.piece_ids) for r in rows)
     assert all(r.round_trip for r in rows)
+    back = found.select("doc_id", pieces.decode(F.col("piece_ids"), pieces.load_pieces(), spark).alias("text")).collect()
+    key = lambda row: (row[0] is None, row[0] or 0, row[1])
+    assert sorted(map(tuple, back), key=key) == sorted([(i, t or "") for i, t in texts], key=key)
