@@ -292,7 +292,8 @@ def report_suite_export(spark: SparkSession, source: str) -> DataFrame:
 
 def _stream_run(spark: SparkSession, source: str, job: str):
     base = run_dir(spark, job)
-    lines = streams.fact_stream(spark, source, pattern=f"{FACT}.parquet")
+    # The bracket makes the path a pattern, which a stream reads whether it is one file or a folder of files.
+    lines = streams.fact_stream(spark, f"{source.rstrip('/')}/{FACT}.parque[t]")
     return base, lines
 
 

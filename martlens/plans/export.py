@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import customers, kpis, orders, products
+from martlens.plans import customers, estimates, kpis, orders, products
 from martlens.sources.star import Star
 
 # Every report that reads only the bound star, by the folder name it is written to.
@@ -67,6 +67,11 @@ SUITE: dict[str, Callable[[Star], DataFrame]] = {
     "top_orders_per_customer": orders.top_orders_per_customer,
     "days_to_next_order": orders.days_to_next_order,
     "customers_above_sales": orders.customers_above_sales,
+    "customer_ranking_at_scale": customers.customer_ranking_at_scale,
+    "approx_kpi_distinct_counts": estimates.approx_kpi_distinct_counts,
+    "approx_monthly_distinct_customers": estimates.approx_monthly_distinct_customers,
+    "approx_customer_sales_quartiles": estimates.approx_customer_sales_quartiles,
+    "approx_customer_value_tiers": estimates.approx_customer_value_tiers,
 }
 
 

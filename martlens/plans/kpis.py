@@ -265,21 +265,19 @@ def loss_making_lines(star: Star, n: int = 25, first_candidates: int | None = No
 
     Rows are lines, not orders; money is rounded for display only. Joining every
     losing line (a third of the fact) to three dimensions would be wasted work:
-    instead the first m losing lines in (profit, line id) order are joined, and m
-    grows until that join yields n rows or no losing line is left. Any line
-    beyond the first m sorts after all of them, so the answer is exact.
+    instead the first m losing lines in (profit, line id) order are joined. Any
+    line beyond them sorts after all of them, so n joined rows are the answer;
+    if there are fewer, all losing lines are joined after all.
     """
     order = [F.col("profit").asc(), F.col("market_fact_id").asc_nulls_first()]
     losing = star.fact.where(F.col("profit") < 0)
     m = first_candidates or 4 * n
-    while True:
-        # A distributed partial top-m; the result is small and checkpointed so it
-        # is computed once for the count and the join.
-        candidates = top_k(losing, order, m).checkpoint(eager=True)
-        rows = star.joined(ORDERS, CUSTOMERS, PRODUCTS, fact=candidates)
-        if rows.count() >= n or candidates.count() < m:
-            break
-        m *= 4
+    # A distributed partial top-m; the result is small and checkpointed so it is
+    # computed once for the count and the join.
+    candidates = top_k(losing, order, m).checkpoint(eager=True)
+    rows = star.joined(ORDERS, CUSTOMERS, PRODUCTS, fact=candidates)
+    if candidates.count() == m and rows.count() < n:
+        rows = star.joined(ORDERS, CUSTOMERS, PRODUCTS, fact=losing)
     worst = top_k(rows, order, n)
     return worst.select(
         "ord_id",
@@ -415,11 +413,12 @@ def shipping_delay_by_mode(star: Star) -> DataFrame:
     (distinct ship_id), the exact mean and the longest delay in whole days over
     distinct (shipment, order) pairs with both dates known, and the share of
     such pairs shipped on the order day. Lines reduce to distinct (shipment,
-    order) pairs before either dimension is joined.
+    order) pairs before either dimension is joined, and an order stored twice
+    counts once.
     """
     pairs = star.fact.select("ship_id", "ord_id").distinct()
     rows = pairs.join(star.shipments.select("ship_id", "ship_mode", "ship_date"), "ship_id").join(
-        star.orders.select("ord_id", "order_date", "order_priority"), "ord_id"
+        star.orders.select("ord_id", "order_date", "order_priority").distinct(), "ord_id"
     )
     delay = F.datediff("ship_date", "order_date")
     out = rows.groupBy("ship_mode", "order_priority").agg(
@@ -443,7 +442,8 @@ SHIPPING_DELAY_BY_MODE_SQL = f"""
 WITH p AS (SELECT DISTINCT ship_id, ord_id FROM market_fact_full),
 r AS (
   SELECT p.ship_id, s.ship_mode, o.order_priority, date_diff('day', o.order_date, s.ship_date) AS d
-  FROM p JOIN shipping_dimen s ON p.ship_id = s.ship_id JOIN orders_dimen o ON p.ord_id = o.ord_id)
+  FROM p JOIN shipping_dimen s ON p.ship_id = s.ship_id
+    JOIN (SELECT DISTINCT ord_id, order_date, order_priority FROM orders_dimen) o ON p.ord_id = o.ord_id)
 SELECT ship_mode, order_priority, count(DISTINCT ship_id) AS shipment_count,
        {q.ratio2('sum(d)', 'count(d)')} AS mean_ship_days, CAST(max(d) AS BIGINT) AS max_ship_days,
        {q.pct2('sum(CASE WHEN d = 0 THEN 1 ELSE 0 END)', 'count(d)')} AS same_day_pct
@@ -475,7 +475,8 @@ def late_arrival_profile(star: Star) -> DataFrame:
     Lines reduce to (order, load day) counts before the orders are joined, so
     copies and a very large order combine map-side.
     """
-    loads = star.fact.groupBy("ord_id", F.to_date("loaded_at").alias("_load_day")).agg(F.count(F.lit(1)).alias("_n"))
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("loaded_at") / F.lit(86_400_000_000)).cast("int"))
+    loads = star.fact.groupBy("ord_id", utc_day.alias("_load_day")).agg(F.count(F.lit(1)).alias("_n"))
     dated = star.orders.where(F.col("order_date").isNotNull()).select("ord_id", "order_date")
     rows = loads.join(dated, "ord_id").select(
         order_month(F.col("order_date")).alias("order_month"),

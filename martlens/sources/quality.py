@@ -211,19 +211,17 @@ def line_reasons(tables: dict[str, DataFrame]) -> DataFrame:
 def fact_line_quarantine(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Split lines into `<target>/clean` (one copy per identical row) and `<target>/quarantine`.
 
-    The quarantine table lists each quarantined line once per reason that
-    applies; no line is dropped silently. Returns the quarantine table as stored.
+    The quarantine table holds each quarantined line with all its columns and
+    `reasons`, so clean and quarantined lines together are every distinct stored
+    line. Returns one row per quarantined line and reason.
     """
     checked = line_reasons(read_raw(spark, source))
     clean = checked.where(F.size("reasons") == 0).drop("reasons").distinct()
-    quarantined = (
-        checked.where(F.size("reasons") > 0)
-        .select("market_fact_id", F.explode("reasons").alias("reason"))
-        .distinct()
-    )
+    quarantined = checked.where(F.size("reasons") > 0).distinct()
     clean.write.mode("overwrite").parquet(f"{target}/clean")
     quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine")
+    stored = spark.read.parquet(f"{target}/quarantine")
+    return stored.select("market_fact_id", F.explode("reasons").alias("reason")).distinct()
 
 
 ENRICHED_COLUMNS = (
@@ -252,10 +250,11 @@ def enriched_line_table(spark: SparkSession, source: str, target: str) -> DataFr
     rerun replaces only the months it writes. Returns the table as stored.
     """
     lines = enriched_lines(read_raw(spark, source))
-    # No repartition by month: one month can hold a large share of all lines.
-    # Each task writes its own sorted run of months instead.
+    # Brings the lines of a month together in few files, and still splits a month
+    # that holds a large share of all lines.
     (
-        lines.write.mode("overwrite")
+        lines.hint("rebalance", "order_month")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("order_month")
         .parquet(target)

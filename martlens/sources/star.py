@@ -178,13 +178,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def load_star(spark: SparkSession, root: str, verify: bool = False) -> Star:
+def load_star(spark: SparkSession, root: str, verify: bool = True) -> Star:
     """Bind the star from `<root>/<table>.parquet` for each of the five tables.
 
-    Tables are read with their declared schemas, so no file footer is inspected
-    while the plan is built; a stored column whose type cannot be read as
-    declared fails the scan. With `verify`, the stored types are first read
-    from the footers and checked (see `check_schema`), then cast losslessly.
+    The stored types are read from the file footers and checked (see
+    `check_schema`), then cast losslessly: a missing or incompatible column
+    raises `SchemaError`. Without `verify` the tables are read with their
+    declared schemas as they are, and a missing column is NULL.
     """
     if verify:
         return star_from_tables({name: spark.read.parquet(table_path(root, name)) for name in TABLES})

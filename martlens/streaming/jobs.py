@@ -40,13 +40,6 @@ def _run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _overwrite(path: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
-
-    return write
-
-
 def _overwrite_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
@@ -67,14 +60,14 @@ def daily_sales_updates(lines: DataFrame, star: Star) -> DataFrame:
 
 def run_daily_sales(lines: DataFrame, star: Star, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep `target` equal to the daily sales of all lines seen so far (days are bounded by the calendar)."""
-    writer = daily_sales_updates(lines, star).writeStream.outputMode("complete").foreachBatch(_overwrite(target))
+    writer = daily_sales_updates(lines, star).writeStream.outputMode("complete").foreachBatch(_overwrite_batch(target))
     return _run(writer, checkpoint, once)
 
 
 def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
     """Daily sales, profit and line count kept at `target`, money rounded; no rows before any batch."""
     empty = spark.createDataFrame([], "order_date date, _sales decimal(22,2), _profit decimal(22,2), line_count bigint")
-    return _read_or(spark, target, empty).select(
+    return _latest(_read_or(spark, target, empty)).select(
         "order_date",
         money(F.col("_sales")).alias("daily_sales"),
         money(F.col("_profit")).alias("daily_profit"),
@@ -122,11 +115,18 @@ def run_kpi_totals(lines: DataFrame, target: str, checkpoint: str, once: bool =
 
 
 def _read_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
-    """The table at `target`, or `empty` if no batch has written it yet."""
+    """The table at `target`, or `empty` if no batch has written it yet. Any other failure to read it is raised."""
     try:
         return spark.read.parquet(target)
-    except AnalysisException:
-        return empty
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return empty.withColumn("batch_id", F.lit(-1))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The rows of the latest batch. Earlier ones stay in place, so a reader always finds a whole table."""
+    return rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0])
 
 
 def read_kpi_totals(spark: SparkSession, target: str, latest_only: bool = True) -> DataFrame:
@@ -134,10 +134,10 @@ def read_kpi_totals(spark: SparkSession, target: str, latest_only: bool = True)
 
     Before any line has arrived this is the row of no lines: both counts 0, the rest NULL.
     """
-    none_yet = kpi_updates(spark.createDataFrame([], SCHEMAS[FACT])).withColumn("batch_id", F.lit(-1))
+    none_yet = kpi_updates(spark.createDataFrame([], SCHEMAS[FACT]))
     rows = _read_or(spark, target, none_yet)
     if latest_only:
-        rows = rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0])
+        rows = _latest(rows)
     return rows.select(
         money(F.col("_sales")).alias("total_sales"),
         money(F.col("_profit")).alias("total_profit"),
@@ -176,7 +176,7 @@ def segment_month_updates(lines: DataFrame, star: Star) -> DataFrame:
 
 def run_segment_monthly(lines: DataFrame, star: Star, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep `target` equal to the segment-month table of all lines seen so far."""
-    writer = segment_month_updates(lines, star).writeStream.outputMode("complete").foreachBatch(_overwrite(target))
+    writer = segment_month_updates(lines, star).writeStream.outputMode("complete").foreachBatch(_overwrite_batch(target))
     return _run(writer, checkpoint, once)
 
 
@@ -185,7 +185,7 @@ def read_segment_monthly(spark: SparkSession, target: str) -> DataFrame:
     empty = spark.createDataFrame(
         [], "customer_segment string, order_month string, order_count bigint, _sales decimal(22,2), _profit decimal(22,2)"
     )
-    return _read_or(spark, target, empty).select(
+    return _latest(_read_or(spark, target, empty)).select(
         "customer_segment",
         "order_month",
         F.col("order_count").cast("bigint"),

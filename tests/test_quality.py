@@ -65,6 +65,8 @@ def test_quarantine_never_drops_a_line(spark, source, scratch):
     bad_ids = quarantined.select("market_fact_id").distinct()
     kept = fact.distinct().join(bad_ids, "market_fact_id", "left_anti").count()
     assert clean.count() == kept
+    whole = spark.read.parquet(f"{scratch}/quarantine").drop("reasons").select(*fact.columns)
+    assert rows_of(clean.select(*fact.columns).union(whole)) == rows_of(fact.distinct())
 
 
 def test_dedup_is_idempotent(spark, source, scratch):
