@@ -135,7 +135,9 @@ def summarize(
     `by` holds column names or aliased expressions evaluated on the joined rows.
     Fact columns used by expressions in `by` must be listed in `fact_columns`.
     With `preaggregate`, the fact is reduced to the grain of join keys, fact-side
-    group columns and distinct-count keys before any join.
+    group columns and distinct-count keys before any join. If the groups hold
+    all join keys, distinct counts are finished before the join as well, so a
+    customer with very many orders is joined as one row.
     """
     partials: dict[str, Partial] = {}
     distinct: list[str] = []
@@ -168,8 +170,9 @@ def summarize(
 
     dim_columns = {c for dim, _ in joins for c in dim.columns}
     fact_side = [c for c in _names(by) if c in fact.columns and c not in dim_columns]
+    finished = not fact_columns and all(key in _names(by) for _, key in joins)
     grain = []
-    for c in [key for _, key in joins] + fact_side + list(fact_columns) + distinct:
+    for c in [key for _, key in joins] + fact_side + list(fact_columns) + ([] if finished else distinct):
         if c not in grain:
             grain.append(c)
     # Minima and maxima of dimension columns are taken after the join; they do
@@ -179,13 +182,16 @@ def summarize(
     for p in on_dims.values():
         if p.kind not in ("min", "max"):
             raise ValueError(f"{p.kind} of dimension column {p.column} needs preaggregate=False")
-    pre = fact.groupBy(*grain).agg(*[p.over_lines().alias(n) for n, p in on_fact.items()] or [F.count(F.lit(1))])
+    reduced = [p.over_lines().alias(n) for n, p in on_fact.items()]
+    reduced += [F.count_distinct(F.col(k)).alias(_d(k)) for k in distinct] if finished else []
+    pre = fact.groupBy(*grain).agg(*reduced or [F.count(F.lit(1))])
     rows = pre
     for dim, key in joins:
         rows = rows.join(dim, key, "inner")
     aggs = [p.over_partials().alias(n) for n, p in on_fact.items()]
     aggs += [p.over_lines().alias(n) for n, p in on_dims.items()]
-    aggs += [F.count_distinct(F.col(k)).alias(_d(k)) for k in distinct]
+    # Repeated dimension rows repeat a finished count; they do not add to it.
+    aggs += [(F.max(_d(k)) if finished else F.count_distinct(F.col(k))).alias(_d(k)) for k in distinct]
     grouped = rows.groupBy(*group_names).agg(*aggs) if aggs else rows.groupBy(*group_names).agg(F.count(F.lit(1)))
     return grouped.select(*keys_of(grouped), *finals(column_of))
 

@@ -32,3 +32,17 @@ def test_global_top_k_is_partial(star, report):
 def test_scan_prunes_columns(star):
     plan = _plan(SUITE["profit_type_summary"](star))
     assert "ReadSchema: struct<sales:decimal(12,2),profit:decimal(12,2)>" in plan
+
+
+def test_a_customer_with_many_orders_is_joined_as_few_rows(spark, star):
+    """With broadcasts off, each customer enters the customer join with one row, or with the top orders only."""
+    kept = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for report in ("top_customers_by_sales", "customer_order_rank"):
+            below_join = _plan(SUITE[report](star)).split("SortMergeJoin", 1)[1]
+            grouped = [line for line in below_join.splitlines() if "HashAggregate" in line]
+            assert "keys=[cust_id" in grouped[0] and "ord_id" not in grouped[0].split("functions")[0]
+        assert "WindowGroupLimit" in _plan(SUITE["top_orders_per_customer"](star)).split("SortMergeJoin", 1)[1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
