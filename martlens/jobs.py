@@ -161,6 +161,10 @@ def customer_retention_by_cohort(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_retention_by_cohort(load_star(spark, source))
 
 
+def customer_churn_by_month(spark: SparkSession, source: str) -> DataFrame:
+    return customers.customer_churn_by_month(load_star(spark, source))
+
+
 def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
     return customers.customer_rfm_scores(load_star(spark, source))
 

@@ -552,6 +552,56 @@ FROM a JOIN s ON a.cohort_month = s.cohort_month
 """
 
 
+def customer_churn_by_month(star: Star) -> DataFrame:
+    """Customers active in a month who order nothing in the next three, per customer segment.
+
+    A customer is active in a calendar month with at least one line of a dated
+    order. `churned_customers` and `churn_pct` are NULL for the last three months
+    up to the latest order month, whose outcome is not known yet. Lines reduce to
+    distinct (customer, month) pairs first, so the window that looks up the next
+    active month holds at most one row per month of a customer.
+    """
+    month = F.year("order_date") * 12 + F.month("order_date")
+    dated = star.orders.where(F.col("order_date").isNotNull()).select("ord_id", month.alias("_m"), order_month(F.col("order_date")).alias("order_month"))
+    active = star.fact.select("ord_id", "cust_id").distinct().join(dated, "ord_id").select("cust_id", "_m", "order_month").distinct()
+    following = F.lead("_m").over(Window.partitionBy("cust_id").orderBy("_m"))
+    active = active.withColumn("_gone", F.when(following <= F.col("_m") + 3, 0).otherwise(1))
+    groups = (
+        active.join(star.customers.select("cust_id", "customer_segment").distinct(), "cust_id")
+        .groupBy("customer_segment", "order_month", "_m")
+        .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("_gone").alias("_gone"))
+    )
+    # The groups are at most segments x months rows.
+    known = F.col("_m") <= F.max("_m").over(Window.partitionBy(F.lit(0))) - 3
+    rows = groups.withColumn("churned_customers", F.when(known, F.col("_gone")))
+    return rows.select(
+        "customer_segment",
+        "order_month",
+        F.col("active_customers").cast("bigint"),
+        F.col("churned_customers").cast("bigint"),
+        pct2(F.col("churned_customers"), F.col("active_customers")).alias("churn_pct"),
+    ).orderBy(F.col("customer_segment").asc_nulls_first(), "order_month")
+
+
+CUSTOMER_CHURN_BY_MONTH_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT c.customer_segment, m.cust_id, date_trunc('month', o.order_date) AS d
+  FROM market_fact_full m JOIN cust_dimen c ON m.cust_id = c.cust_id JOIN orders_dimen o ON m.ord_id = o.ord_id
+  WHERE o.order_date IS NOT NULL),
+b AS (
+  SELECT *, EXISTS (SELECT 1 FROM a n WHERE n.cust_id = a.cust_id AND n.d > a.d AND n.d <= a.d + INTERVAL 3 MONTH) AS back,
+         a.d + INTERVAL 3 MONTH <= (SELECT max(d) FROM a) AS known
+  FROM a),
+g AS (
+  SELECT customer_segment, {q.month('d')} AS order_month, count(*) AS active_customers,
+         CASE WHEN bool_and(known) THEN count(*) FILTER (WHERE NOT back) END AS churned_customers
+  FROM b GROUP BY 1, 2)
+SELECT customer_segment, order_month, active_customers, churned_customers,
+       {q.pct2('churned_customers', 'active_customers')} AS churn_pct
+FROM g
+"""
+
+
 def segment_category_mix(star: Star) -> DataFrame:
     """Each customer segment's sales split by product category, with the category's share of the segment.
 

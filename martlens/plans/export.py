@@ -52,6 +52,7 @@ SUITE: dict[str, Callable[[Star], DataFrame]] = {
     "discount_band_by_segment": customers.discount_band_by_segment,
     "segment_category_mix": customers.segment_category_mix,
     "customer_rfm_scores": customers.customer_rfm_scores,
+    "customer_churn_by_month": customers.customer_churn_by_month,
     "category_performance": products.category_performance,
     "subcategory_performance": products.subcategory_performance,
     "high_sales_low_margin_subcategories": products.high_sales_low_margin_subcategories,

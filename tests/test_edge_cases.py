@@ -199,3 +199,13 @@ def test_rfm_scores_by_hand(star):
         3: (150, 2, D("9999.99"), "443"),
         4: (0, 1, D("0.00"), "522"),
     }
+
+
+def test_churn_by_hand(spark):
+    # Customer 1 orders in January, February and March 2020, customer 3 only in January 2022; orders end in June 2022.
+    rows = {(r.customer_segment, r.order_month): r[2:] for r in customers.customer_churn_by_month(edge_star(spark)).collect()}
+    assert rows["CORPORATE", "2020-01"][:2] == (1, 0)
+    assert rows["CORPORATE", "2020-03"] == (1, 1, D("100.00"))
+    assert rows["CONSUMER", "2020-12"] == (1, 1, D("100.00"))
+    assert rows["CONSUMER", "2022-01"] == (1, 1, D("100.00"))
+    assert rows["HOME OFFICE", "2022-06"] == (1, None, None)
