@@ -8,257 +8,94 @@ folder inside the session's shared checkpoint folder and return what they wrote.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.plans import customers, estimates, export, kpis, orders, products
+from martlens.plans import customers, estimates, export, forecast, kpis, orders, products
 from martlens.session import run_dir
-from martlens.sources import quality
+from martlens.sources import conformed, quality
 from martlens.sources.star import FACT, load_star
 from martlens.streaming import jobs as streams
 
 
-def kpi_summary(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.kpi_summary(load_star(spark, source))
-
-
-def kpi_by_year(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.kpi_by_year(load_star(spark, source))
-
-
-def yearly_sales_growth(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.yearly_sales_growth(load_star(spark, source))
-
-
-def monthly_sales_trend(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.monthly_sales_trend(load_star(spark, source))
-
-
-def monthly_sales_growth(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.monthly_sales_growth(load_star(spark, source))
-
-
-def monthly_moving_average(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.monthly_moving_average(load_star(spark, source))
-
-
-def order_priority_performance(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.order_priority_performance(load_star(spark, source))
-
-
-def priority_monthly_trend(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.priority_monthly_trend(load_star(spark, source))
-
-
-def top_states_by_sales(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.top_states_by_sales(load_star(spark, source))
-
-
-def shipping_mode_performance(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.shipping_mode_performance(load_star(spark, source))
-
-
-def shipping_mode_by_priority(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.shipping_mode_by_priority(load_star(spark, source))
-
-
-def loss_making_lines(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.loss_making_lines(load_star(spark, source))
-
-
-def daily_sales_running(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.daily_sales_running(load_star(spark, source))
-
-
-def profit_classification(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.profit_classification(load_star(spark, source))
-
-
-def profit_type_summary(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.profit_type_summary(load_star(spark, source))
-
-
-def order_totals(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.order_totals(load_star(spark, source))
-
-
-def loss_making_orders(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.loss_making_orders(load_star(spark, source))
-
-
-def shipping_delay_by_mode(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.shipping_delay_by_mode(load_star(spark, source))
-
-
-def late_arrival_profile(spark: SparkSession, source: str) -> DataFrame:
-    return kpis.late_arrival_profile(load_star(spark, source))
-
-
-def segment_performance(spark: SparkSession, source: str) -> DataFrame:
-    return customers.segment_performance(load_star(spark, source))
-
-
-def top_customers_by_sales(spark: SparkSession, source: str) -> DataFrame:
-    return customers.top_customers_by_sales(load_star(spark, source))
-
-
-def customer_value_tiers(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_value_tiers(load_star(spark, source))
-
-
-def customer_order_rank(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_order_rank(load_star(spark, source))
-
-
-def days_between_purchases(spark: SparkSession, source: str) -> DataFrame:
-    return customers.days_between_purchases(load_star(spark, source))
-
-
-def customer_purchase_gap_stats(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_purchase_gap_stats(load_star(spark, source))
-
-
-def state_segment_matrix(spark: SparkSession, source: str) -> DataFrame:
-    return customers.state_segment_matrix(load_star(spark, source))
-
-
-def top_customers_per_state(spark: SparkSession, source: str) -> DataFrame:
-    return customers.top_customers_per_state(load_star(spark, source))
-
-
-def customer_lifetime_summary(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_lifetime_summary(load_star(spark, source))
-
-
-def customers_without_sales(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customers_without_sales(load_star(spark, source))
-
-
-def segment_yearly_sales(spark: SparkSession, source: str) -> DataFrame:
-    return customers.segment_yearly_sales(load_star(spark, source))
-
-
-def state_yearly_share(spark: SparkSession, source: str) -> DataFrame:
-    return customers.state_yearly_share(load_star(spark, source))
-
-
-def repeat_vs_one_time_buyers(spark: SparkSession, source: str) -> DataFrame:
-    return customers.repeat_vs_one_time_buyers(load_star(spark, source))
-
-
-def customer_sales_quartiles(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_sales_quartiles(load_star(spark, source))
-
-
-def revenue_concentration_deciles(spark: SparkSession, source: str) -> DataFrame:
-    return customers.revenue_concentration_deciles(load_star(spark, source))
-
-
-def first_order_cohorts(spark: SparkSession, source: str) -> DataFrame:
-    return customers.first_order_cohorts(load_star(spark, source))
-
-
-def customer_retention_by_cohort(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_retention_by_cohort(load_star(spark, source))
-
-
-def customer_churn_by_month(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_churn_by_month(load_star(spark, source))
-
-
-def customer_rfm_scores(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_rfm_scores(load_star(spark, source))
-
-
-def segment_category_mix(spark: SparkSession, source: str) -> DataFrame:
-    return customers.segment_category_mix(load_star(spark, source))
-
-
-def discount_band_by_segment(spark: SparkSession, source: str) -> DataFrame:
-    return customers.discount_band_by_segment(load_star(spark, source))
-
-
-def customer_ranking_at_scale(spark: SparkSession, source: str) -> DataFrame:
-    return customers.customer_ranking_at_scale(load_star(spark, source))
-
-
-def category_performance(spark: SparkSession, source: str) -> DataFrame:
-    return products.category_performance(load_star(spark, source))
-
-
-def subcategory_performance(spark: SparkSession, source: str) -> DataFrame:
-    return products.subcategory_performance(load_star(spark, source))
-
-
-def high_sales_low_margin_subcategories(spark: SparkSession, source: str) -> DataFrame:
-    return products.high_sales_low_margin_subcategories(load_star(spark, source))
-
-
-def loss_making_subcategories(spark: SparkSession, source: str) -> DataFrame:
-    return products.loss_making_subcategories(load_star(spark, source))
-
-
-def discount_band_analysis(spark: SparkSession, source: str) -> DataFrame:
-    return products.discount_band_analysis(load_star(spark, source))
-
-
-def base_vs_actual_margin(spark: SparkSession, source: str) -> DataFrame:
-    return products.base_vs_actual_margin(load_star(spark, source))
-
-
-def top_products_by_profit(spark: SparkSession, source: str) -> DataFrame:
-    return products.top_products_by_profit(load_star(spark, source))
-
-
-def top_products_per_category(spark: SparkSession, source: str) -> DataFrame:
-    return products.top_products_per_category(load_star(spark, source))
-
-
-def subcategory_rank_within_category(spark: SparkSession, source: str) -> DataFrame:
-    return products.subcategory_rank_within_category(load_star(spark, source))
-
-
-def product_value_tiers(spark: SparkSession, source: str) -> DataFrame:
-    return products.product_value_tiers(load_star(spark, source))
-
-
-def category_yearly_growth(spark: SparkSession, source: str) -> DataFrame:
-    return products.category_yearly_growth(load_star(spark, source))
-
-
-def order_sales_rank(spark: SparkSession, source: str) -> DataFrame:
-    return orders.order_sales_rank(load_star(spark, source))
-
-
-def top_orders_per_customer(spark: SparkSession, source: str) -> DataFrame:
-    return orders.top_orders_per_customer(load_star(spark, source))
-
-
-def days_to_next_order(spark: SparkSession, source: str) -> DataFrame:
-    return orders.days_to_next_order(load_star(spark, source))
-
-
-def customers_above_sales(spark: SparkSession, source: str, min_sales: str = "10000.00") -> DataFrame:
-    return orders.customers_above_sales(load_star(spark, source), min_sales)
-
+def _report(plan: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """The job that binds the star from a folder and runs `plan` on it, with the plan's own options."""
+
+    def job(spark: SparkSession, source: str, **options) -> DataFrame:
+        return plan(load_star(spark, source), **options)
+
+    job.__name__, job.__doc__ = plan.__name__, plan.__doc__
+    return job
+
+
+kpi_summary = _report(kpis.kpi_summary)
+kpi_by_year = _report(kpis.kpi_by_year)
+yearly_sales_growth = _report(kpis.yearly_sales_growth)
+monthly_sales_trend = _report(kpis.monthly_sales_trend)
+monthly_sales_growth = _report(kpis.monthly_sales_growth)
+monthly_moving_average = _report(kpis.monthly_moving_average)
+order_priority_performance = _report(kpis.order_priority_performance)
+priority_monthly_trend = _report(kpis.priority_monthly_trend)
+top_states_by_sales = _report(kpis.top_states_by_sales)
+shipping_mode_performance = _report(kpis.shipping_mode_performance)
+shipping_mode_by_priority = _report(kpis.shipping_mode_by_priority)
+loss_making_lines = _report(kpis.loss_making_lines)
+daily_sales_running = _report(kpis.daily_sales_running)
+profit_classification = _report(kpis.profit_classification)
+profit_type_summary = _report(kpis.profit_type_summary)
+order_totals = _report(kpis.order_totals)
+loss_making_orders = _report(kpis.loss_making_orders)
+shipping_delay_by_mode = _report(kpis.shipping_delay_by_mode)
+late_arrival_profile = _report(kpis.late_arrival_profile)
+segment_performance = _report(customers.segment_performance)
+top_customers_by_sales = _report(customers.top_customers_by_sales)
+customer_value_tiers = _report(customers.customer_value_tiers)
+customer_order_rank = _report(customers.customer_order_rank)
+days_between_purchases = _report(customers.days_between_purchases)
+customer_purchase_gap_stats = _report(customers.customer_purchase_gap_stats)
+state_segment_matrix = _report(customers.state_segment_matrix)
+top_customers_per_state = _report(customers.top_customers_per_state)
+customer_lifetime_summary = _report(customers.customer_lifetime_summary)
+customers_without_sales = _report(customers.customers_without_sales)
+segment_yearly_sales = _report(customers.segment_yearly_sales)
+state_yearly_share = _report(customers.state_yearly_share)
+repeat_vs_one_time_buyers = _report(customers.repeat_vs_one_time_buyers)
+customer_sales_quartiles = _report(customers.customer_sales_quartiles)
+revenue_concentration_deciles = _report(customers.revenue_concentration_deciles)
+first_order_cohorts = _report(customers.first_order_cohorts)
+customer_retention_by_cohort = _report(customers.customer_retention_by_cohort)
+customer_churn_by_month = _report(customers.customer_churn_by_month)
+customer_sales_bridge = _report(customers.customer_sales_bridge)
+customer_rfm_scores = _report(customers.customer_rfm_scores)
+segment_category_mix = _report(customers.segment_category_mix)
+discount_band_by_segment = _report(customers.discount_band_by_segment)
+customer_ranking_at_scale = _report(customers.customer_ranking_at_scale)
+category_performance = _report(products.category_performance)
+subcategory_performance = _report(products.subcategory_performance)
+high_sales_low_margin_subcategories = _report(products.high_sales_low_margin_subcategories)
+loss_making_subcategories = _report(products.loss_making_subcategories)
+discount_band_analysis = _report(products.discount_band_analysis)
+base_vs_actual_margin = _report(products.base_vs_actual_margin)
+top_products_by_profit = _report(products.top_products_by_profit)
+top_products_per_category = _report(products.top_products_per_category)
+subcategory_rank_within_category = _report(products.subcategory_rank_within_category)
+product_value_tiers = _report(products.product_value_tiers)
+category_yearly_growth = _report(products.category_yearly_growth)
+products_bought_together = _report(products.products_bought_together)
+category_sales_forecast = _report(forecast.category_sales_forecast)
+order_sales_rank = _report(orders.order_sales_rank)
+top_orders_per_customer = _report(orders.top_orders_per_customer)
+days_to_next_order = _report(orders.days_to_next_order)
+customers_above_sales = _report(orders.customers_above_sales)
 
 # Approximate reports -----------------------------------------------------------
 
 
-def approx_kpi_distinct_counts(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.approx_kpi_distinct_counts(load_star(spark, source))
-
-
-def approx_monthly_distinct_customers(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.approx_monthly_distinct_customers(load_star(spark, source))
-
-
-def approx_customer_sales_quartiles(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.approx_customer_sales_quartiles(load_star(spark, source))
-
-
-def approx_customer_value_tiers(spark: SparkSession, source: str) -> DataFrame:
-    return estimates.approx_customer_value_tiers(load_star(spark, source))
-
+approx_kpi_distinct_counts = _report(estimates.approx_kpi_distinct_counts)
+approx_monthly_distinct_customers = _report(estimates.approx_monthly_distinct_customers)
+approx_customer_sales_quartiles = _report(estimates.approx_customer_sales_quartiles)
+approx_customer_value_tiers = _report(estimates.approx_customer_value_tiers)
 
 # Landing, checks and curated tables ----------------------------------------------
 
@@ -287,6 +124,10 @@ def enriched_line_table(spark: SparkSession, source: str) -> DataFrame:
     return quality.enriched_line_table(spark, source, run_dir(spark, "enriched_line_table"))
 
 
+def conformed_star(spark: SparkSession, source: str) -> DataFrame:
+    return conformed.conformed_star(spark, source, run_dir(spark, "conformed_star"))
+
+
 def report_suite_export(spark: SparkSession, source: str) -> DataFrame:
     return export.export_reports(spark, load_star(spark, source), run_dir(spark, "report_suite_export"))
 

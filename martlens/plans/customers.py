@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martlens.functions import sqltext as q
@@ -602,6 +602,74 @@ FROM g
 """
 
 
+def customer_sales_bridge(star: Star) -> DataFrame:
+    """Each year's change in sales, split by customers gained, lost, buying more and buying less.
+
+    Lines join orders_dimen; undated orders drop out and lines without a cust_id are one customer. The
+    previous year is the latest earlier year with lines. Each customer's sales of a year count for that year
+    and, as previous sales, for the next, so that no join of the customers with themselves is needed.
+    """
+    dated = star.orders.where(F.col("order_date").isNotNull()).select("ord_id", order_year(F.col("order_date")).alias("order_year"))
+    yearly = (
+        star.fact.groupBy("ord_id", "cust_id").agg(F.sum("sales").alias("sales"))
+        .join(dated, "ord_id")
+        .groupBy("cust_id", "order_year").agg(F.sum("sales").alias("sales"))
+    )
+    # One row per year.
+    order = Window.partitionBy(F.lit(0)).orderBy("order_year")
+    years = yearly.select("order_year").distinct().select(
+        "order_year", F.lag("order_year").over(order).alias("before"), F.lead("order_year").over(order).alias("after")
+    )
+    nothing = F.lit(None).cast("decimal(38,2)")
+    counted = F.array(
+        F.struct(F.when(F.col("before").isNotNull(), F.col("order_year")).alias("year"), F.col("sales").cast("decimal(38,2)").alias("now"), nothing.alias("then")),
+        F.struct(F.col("after").alias("year"), nothing.alias("now"), F.col("sales").cast("decimal(38,2)").alias("then")),
+    )
+    pairs = (
+        yearly.join(years, "order_year")
+        .select("cust_id", F.inline(counted))
+        .where(F.col("year").isNotNull())
+        .groupBy("cust_id", "year").agg(F.max("now").alias("now"), F.max("then").alias("then"))
+    )
+    now, then = F.col("now"), F.col("then")
+    gained, lost = then.isNull(), now.isNull()
+    kept, change = ~gained & ~lost, now - then
+
+    def total(value: Column, where: Column) -> Column:
+        return money(F.coalesce(F.sum(F.when(where, value)), F.lit(0)))
+
+    return pairs.groupBy(F.col("year").alias("order_year")).agg(
+        total(then, ~gained).alias("previous_sales"),
+        total(now, gained).alias("gained_sales"),
+        total(-then, lost).alias("lost_sales"),
+        total(change, kept & (change > 0)).alias("increased_sales"),
+        total(change, kept & (change < 0)).alias("decreased_sales"),
+        total(now, ~lost).alias("total_sales"),
+        F.count_if(gained).alias("gained_customers"),
+        F.count_if(lost).alias("lost_customers"),
+        F.count_if(kept).alias("kept_customers"),
+    ).orderBy("order_year")
+
+
+CUSTOMER_SALES_BRIDGE_SQL = f"""
+WITH s AS (
+  SELECT m.cust_id, year(o.order_date) AS y, sum(m.sales) AS sales
+  FROM market_fact_full m JOIN orders_dimen o ON m.ord_id = o.ord_id WHERE o.order_date IS NOT NULL GROUP BY 1, 2),
+p AS (SELECT y, lag(y) OVER (ORDER BY y) AS before FROM (SELECT DISTINCT y FROM s)),
+c AS (
+  SELECT p.y, s.cust_id, sum(s.sales) FILTER (WHERE s.y = p.y) AS a, sum(s.sales) FILTER (WHERE s.y = p.before) AS b
+  FROM p JOIN s ON s.y IN (p.y, p.before) WHERE p.before IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(y AS BIGINT) AS order_year, {q.money('coalesce(sum(b), 0)')} AS previous_sales,
+       {q.money('coalesce(sum(a) FILTER (WHERE b IS NULL), 0)')} AS gained_sales,
+       {q.money('coalesce(-sum(b) FILTER (WHERE a IS NULL), 0)')} AS lost_sales,
+       {q.money('coalesce(sum(a - b) FILTER (WHERE a > b), 0)')} AS increased_sales,
+       {q.money('coalesce(sum(a - b) FILTER (WHERE a < b), 0)')} AS decreased_sales,
+       {q.money('coalesce(sum(a), 0)')} AS total_sales, count(*) FILTER (WHERE b IS NULL) AS gained_customers,
+       count(*) FILTER (WHERE a IS NULL) AS lost_customers, count(*) FILTER (WHERE a IS NOT NULL AND b IS NOT NULL) AS kept_customers
+FROM c GROUP BY y
+"""
+
+
 def segment_category_mix(star: Star) -> DataFrame:
     """Each customer segment's sales split by product category, with the category's share of the segment.
 

@@ -8,72 +8,76 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import customers, estimates, kpis, orders, products
+from martlens.plans import customers, estimates, forecast, kpis, orders, products
 from martlens.sources.star import Star
 
 # Every report that reads only the bound star, by the folder name it is written to.
-SUITE: dict[str, Callable[[Star], DataFrame]] = {
-    "kpi_summary": kpis.kpi_summary,
-    "kpi_by_year": kpis.kpi_by_year,
-    "yearly_sales_growth": kpis.yearly_sales_growth,
-    "monthly_sales_trend": kpis.monthly_sales_trend,
-    "monthly_sales_growth": kpis.monthly_sales_growth,
-    "monthly_moving_average": kpis.monthly_moving_average,
-    "order_priority_performance": kpis.order_priority_performance,
-    "priority_monthly_trend": kpis.priority_monthly_trend,
-    "top_states_by_sales": kpis.top_states_by_sales,
-    "shipping_mode_performance": kpis.shipping_mode_performance,
-    "shipping_mode_by_priority": kpis.shipping_mode_by_priority,
-    "loss_making_lines": kpis.loss_making_lines,
-    "daily_sales_running": kpis.daily_sales_running,
-    "profit_classification": kpis.profit_classification,
-    "profit_type_summary": kpis.profit_type_summary,
-    "order_totals": kpis.order_totals,
-    "loss_making_orders": kpis.loss_making_orders,
-    "shipping_delay_by_mode": kpis.shipping_delay_by_mode,
-    "late_arrival_profile": kpis.late_arrival_profile,
-    "segment_performance": customers.segment_performance,
-    "top_customers_by_sales": customers.top_customers_by_sales,
-    "customer_value_tiers": customers.customer_value_tiers,
-    "customer_order_rank": customers.customer_order_rank,
-    "days_between_purchases": customers.days_between_purchases,
-    "customer_purchase_gap_stats": customers.customer_purchase_gap_stats,
-    "state_segment_matrix": customers.state_segment_matrix,
-    "top_customers_per_state": customers.top_customers_per_state,
-    "customer_lifetime_summary": customers.customer_lifetime_summary,
-    "customers_without_sales": customers.customers_without_sales,
-    "segment_yearly_sales": customers.segment_yearly_sales,
-    "state_yearly_share": customers.state_yearly_share,
-    "repeat_vs_one_time_buyers": customers.repeat_vs_one_time_buyers,
-    "customer_sales_quartiles": customers.customer_sales_quartiles,
-    "revenue_concentration_deciles": customers.revenue_concentration_deciles,
-    "first_order_cohorts": customers.first_order_cohorts,
-    "customer_retention_by_cohort": customers.customer_retention_by_cohort,
-    "discount_band_by_segment": customers.discount_band_by_segment,
-    "segment_category_mix": customers.segment_category_mix,
-    "customer_rfm_scores": customers.customer_rfm_scores,
-    "customer_churn_by_month": customers.customer_churn_by_month,
-    "category_performance": products.category_performance,
-    "subcategory_performance": products.subcategory_performance,
-    "high_sales_low_margin_subcategories": products.high_sales_low_margin_subcategories,
-    "loss_making_subcategories": products.loss_making_subcategories,
-    "discount_band_analysis": products.discount_band_analysis,
-    "base_vs_actual_margin": products.base_vs_actual_margin,
-    "top_products_by_profit": products.top_products_by_profit,
-    "top_products_per_category": products.top_products_per_category,
-    "subcategory_rank_within_category": products.subcategory_rank_within_category,
-    "product_value_tiers": products.product_value_tiers,
-    "category_yearly_growth": products.category_yearly_growth,
-    "order_sales_rank": orders.order_sales_rank,
-    "top_orders_per_customer": orders.top_orders_per_customer,
-    "days_to_next_order": orders.days_to_next_order,
-    "customers_above_sales": orders.customers_above_sales,
-    "customer_ranking_at_scale": customers.customer_ranking_at_scale,
-    "approx_kpi_distinct_counts": estimates.approx_kpi_distinct_counts,
-    "approx_monthly_distinct_customers": estimates.approx_monthly_distinct_customers,
-    "approx_customer_sales_quartiles": estimates.approx_customer_sales_quartiles,
-    "approx_customer_value_tiers": estimates.approx_customer_value_tiers,
-}
+_REPORTS = (
+    kpis.kpi_summary,
+    kpis.kpi_by_year,
+    kpis.yearly_sales_growth,
+    kpis.monthly_sales_trend,
+    kpis.monthly_sales_growth,
+    kpis.monthly_moving_average,
+    kpis.order_priority_performance,
+    kpis.priority_monthly_trend,
+    kpis.top_states_by_sales,
+    kpis.shipping_mode_performance,
+    kpis.shipping_mode_by_priority,
+    kpis.loss_making_lines,
+    kpis.daily_sales_running,
+    kpis.profit_classification,
+    kpis.profit_type_summary,
+    kpis.order_totals,
+    kpis.loss_making_orders,
+    kpis.shipping_delay_by_mode,
+    kpis.late_arrival_profile,
+    customers.segment_performance,
+    customers.top_customers_by_sales,
+    customers.customer_value_tiers,
+    customers.customer_order_rank,
+    customers.days_between_purchases,
+    customers.customer_purchase_gap_stats,
+    customers.state_segment_matrix,
+    customers.top_customers_per_state,
+    customers.customer_lifetime_summary,
+    customers.customers_without_sales,
+    customers.segment_yearly_sales,
+    customers.state_yearly_share,
+    customers.repeat_vs_one_time_buyers,
+    customers.customer_sales_quartiles,
+    customers.revenue_concentration_deciles,
+    customers.first_order_cohorts,
+    customers.customer_retention_by_cohort,
+    customers.discount_band_by_segment,
+    customers.segment_category_mix,
+    customers.customer_rfm_scores,
+    customers.customer_churn_by_month,
+    customers.customer_sales_bridge,
+    products.category_performance,
+    products.subcategory_performance,
+    products.high_sales_low_margin_subcategories,
+    products.loss_making_subcategories,
+    products.discount_band_analysis,
+    products.base_vs_actual_margin,
+    products.top_products_by_profit,
+    products.top_products_per_category,
+    products.subcategory_rank_within_category,
+    products.product_value_tiers,
+    products.category_yearly_growth,
+    products.products_bought_together,
+    forecast.category_sales_forecast,
+    orders.order_sales_rank,
+    orders.top_orders_per_customer,
+    orders.days_to_next_order,
+    orders.customers_above_sales,
+    customers.customer_ranking_at_scale,
+    estimates.approx_kpi_distinct_counts,
+    estimates.approx_monthly_distinct_customers,
+    estimates.approx_customer_sales_quartiles,
+    estimates.approx_customer_value_tiers,
+)
+SUITE: dict[str, Callable[[Star], DataFrame]] = {report.__name__: report for report in _REPORTS}
 
 
 def export_reports(spark: SparkSession, star: Star, target: str, reports: dict[str, Callable[[Star], DataFrame]] | None = None) -> DataFrame:

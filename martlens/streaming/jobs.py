@@ -232,25 +232,58 @@ def latest_per_line(rows: DataFrame, extra_order: tuple[str, ...] = ()) -> DataF
     return best.select(*[F.col(f"_best._row.{c}").alias(c) for c in cols])
 
 
-def run_line_merge(lines: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
+def run_line_merge(
+    lines: DataFrame, target: str, checkpoint: str, once: bool = True, fold_every: int = 10
+) -> StreamingQuery:
     """Merge each batch into the curated line table at `target`, keyed by market_fact_id.
 
-    Each batch's newest copy per key is written to `<target>/changes/batch_id=<n>`
-    (overwritten if the batch is replayed after a failure); `read_merged_lines`
-    keeps, per key, the copy with the latest loaded_at over all batches.
+    Each batch's newest copy per key goes to `<target>/changes/batch_id=<n>`. Every `fold_every` batches
+    the changes are merged into a new base table with one row per key (see `fold_changes`), so a read
+    never goes through more than that many batches of changes. A batch replayed after a failure
+    rewrites its own changes. Folders of changes and bases that a later base covers are no longer read
+    and may be removed by the owner of `target`.
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest_per_line(batch).write.mode("overwrite").parquet(f"{target}/changes/batch_id={batch_id}")
+        _overwrite_batch(f"{target}/changes")(latest_per_line(batch), batch_id)
+        if (batch_id + 1) % fold_every == 0:
+            fold_changes(batch.sparkSession, target, batch_id)
 
     writer = lines.writeStream.foreachBatch(merge)
     return _run(writer, checkpoint, once)
 
 
+def _folded_through(spark: SparkSession, target: str) -> int:
+    """The last batch that the newest finished base table covers, -1 without one."""
+    folds = _read_or(spark, f"{target}/folds", spark.createDataFrame([], "line_count bigint"))
+    last = folds.agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
+def fold_changes(spark: SparkSession, target: str, batch_id: int) -> None:
+    """Write the table as of `batch_id` to `<target>/base/batch_id=<n>`, then announce it in `<target>/folds`.
+
+    Readers go by the announcement, so a stop before it leaves them with the older base and all changes
+    since. An announced base is never written again.
+    """
+    if _folded_through(spark, target) >= batch_id:
+        return
+    _overwrite_batch(f"{target}/base")(read_merged_lines(spark, target), batch_id)
+    written = spark.read.parquet(f"{target}/base/batch_id={batch_id}")
+    _overwrite_batch(f"{target}/folds")(written.agg(F.count(F.lit(1)).alias("line_count")), batch_id)
+
+
 def read_merged_lines(spark: SparkSession, target: str) -> DataFrame:
-    """The curated line table: per market_fact_id, the copy with the latest loaded_at."""
-    changes = spark.read.parquet(f"{target}/changes")
-    return latest_per_line(changes, extra_order=("batch_id",))
+    """The curated line table: per market_fact_id, the copy with the latest loaded_at.
+
+    Reads the newest base table and the changes since.
+    """
+    folded = _folded_through(spark, target)
+    rows = spark.read.parquet(f"{target}/changes").where(F.col("batch_id") > folded)
+    if folded >= 0:
+        base = spark.read.parquet(f"{target}/base/batch_id={folded}")
+        rows = rows.unionByName(base.withColumn("batch_id", F.lit(folded)))
+    return latest_per_line(rows, extra_order=("batch_id",))
 
 
 def compact_merged_lines(spark: SparkSession, target: str, into: str) -> DataFrame:

@@ -7,7 +7,7 @@ from conftest import duck_connection
 from helpers import rows_of, sql_rows
 from pyspark.sql import functions as F
 
-from martlens.sources import quality
+from martlens.sources import conformed, quality
 from martlens.sources.star import FACT, SchemaError, TABLES
 
 
@@ -97,3 +97,21 @@ def test_verified_binding_accepts_wider_stored_types(spark, source, scratch):
         df.write.parquet(f"{wide}/{name}.parquet")
     got = kpis.kpi_summary(load_star(spark, wide, verify=True)).collect()
     assert got == kpis.kpi_summary(load_star(spark, source)).collect()
+
+
+def test_conformed_star_keeps_every_line_once(spark, source, scratch):
+    lines = conformed.conformed_star(spark, source, f"{scratch}/once")
+    customer = ["customer_name", "city", "state", "customer_segment"]
+    assert rows_of(lines.drop(*customer)) == sql_rows(duck_connection(source), conformed.CONFORMED_STAR_SQL)
+    versions = lines.where("cust_id IS NOT NULL").select("cust_id", *customer).distinct()
+    assert versions.count() == versions.select("cust_id").distinct().count()
+    tidy = [F.upper(F.trim(c)).alias(c) for c in customer[1:]]
+    stored = quality.read_raw(spark, source)["cust_dimen"].select("cust_id", "customer_name", *tidy)
+    unknown = versions.exceptAll(stored.distinct())
+    assert unknown.where("coalesce(customer_name, city, state, customer_segment) IS NOT NULL").count() == 0
+
+    again = conformed.conformed_star(spark, f"{scratch}/once", f"{scratch}/again")
+    assert rows_of(again) == rows_of(lines)
+    for name in TABLES:
+        first, second = (spark.read.parquet(f"{scratch}/{run}/{name}.parquet") for run in ("once", "again"))
+        assert rows_of(first) == rows_of(second)

@@ -87,6 +87,31 @@ def test_merge_and_alerts_exactly_once(spark, source, scratch):
     assert alerts.select("market_fact_id").distinct().count() == want.select("market_fact_id").distinct().count()
 
 
+def test_folded_merge_reads_the_base_and_newer_changes(spark, data_dir, scratch):
+    star = load_star(spark, os.path.join(data_dir, "sf0.001"))
+    want = rows_of(dedup_lines(star.fact))
+
+    def run(lines, target, checkpoint):
+        return streams.run_line_merge(lines, target, checkpoint, fold_every=3)
+
+    merged = _restarted(spark, star, scratch, run, streams.read_merged_lines)
+    assert rows_of(merged) == want
+    # Changes that the base covers are no longer read: these made-up later copies would win.
+    out = f"{scratch}/out"
+    later = star.fact.withColumn("loaded_at", F.current_timestamp()).withColumn("sales", F.lit(0).cast("decimal(12,2)"))
+    later.write.mode("overwrite").parquet(f"{out}/changes/batch_id=2")
+    assert rows_of(streams.read_merged_lines(spark, out)) == want
+
+    # A stop while a base is written leaves files that nothing announces.
+    star.fact.limit(5).write.parquet(f"{out}/base/batch_id=3")
+    assert rows_of(streams.read_merged_lines(spark, out)) == want
+    # The replayed batch folds again; a second replay finds the base announced and leaves it.
+    for _ in range(2):
+        streams.fold_changes(spark, out, 3)
+        assert rows_of(streams.read_merged_lines(spark, out)) == want
+    assert spark.read.parquet(f"{out}/folds").count() == 2
+
+
 def test_merge_keeps_latest_copy(spark):
     # two deliveries of one line with different load times (made-up values)
     rows = spark.createDataFrame(
