@@ -9,7 +9,6 @@ size, each sent to all tasks, so documents are never shuffled.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -25,7 +24,8 @@ GRAM_WORDS = 6
 BLOCK_BYTES = 32 << 20
 
 _NONE = np.uint64((1 << 64) - 1)
-_HITS = "n_words long, spans array<int>, items array<string>"
+_SPAN = pa.struct([("first", pa.int32()), ("end", pa.int32())])
+_HITS = "n_words long, spans array<struct<first: int, end: int>>, items array<string>"
 
 
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
@@ -126,8 +126,8 @@ def occurrences(words: np.ndarray, index: Fingerprints) -> Iterator[tuple[np.nda
             first = end
 
 
-def _search(texts: list[bytes], index: Fingerprints) -> Iterator[tuple[int, list[int], list[str]]]:
-    """Per text: its number of words, the matched stretches as a flat list, and the items found."""
+def _search(texts: list[bytes], index: Fingerprints) -> Iterator[tuple[int, list[tuple[int, int]], list[str]]]:
+    """Per text: its number of words, the matched (first, end) stretches, and the items found."""
     number = index.numbers.get
     for first, end in slices(texts):
         counts, words = [], []
@@ -138,14 +138,14 @@ def _search(texts: list[bytes], index: Fingerprints) -> Iterator[tuple[int, list
             words.append(0)
         starts = np.cumsum([0] + [n + 1 for n in counts])
         found = [np.concatenate(x) for x in zip(*occurrences(np.array(words, np.int32), index), strict=True)]
-        spans: dict[int, list[int]] = {}
+        spans: dict[int, list[tuple[int, int]]] = {}
         items: dict[int, set[str]] = {}
         if found:
             a, b, owner = found
             doc = np.searchsorted(starts, a, "right") - 1
             rows = np.unique(np.stack([doc, a - starts[doc], b - starts[doc]], 1), axis=0)
             for d, x, y in rows.tolist():
-                spans.setdefault(d, []).extend((x, y))
+                spans.setdefault(d, []).append((x, y))
             for d, item in np.unique(np.stack([doc, owner], 1), axis=0).tolist():
                 items.setdefault(d, set()).add(index.items[item])
         for d, n in enumerate(counts):
@@ -153,14 +153,14 @@ def _search(texts: list[bytes], index: Fingerprints) -> Iterator[tuple[int, list
 
 
 def benchmark_hits(text: Column, index: Fingerprints, spark: SparkSession) -> Column:
-    """Column function: words of the text, stretches (first, end, ...) found in the indexed items, and those items."""
+    """Column function: words of the text, stretches (first, end) found in the indexed items, and those items."""
     shared = spark.sparkContext.broadcast(index)
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             n, spans, items = zip(*_search(byte_texts(batch), shared.value), strict=True) if len(batch) else ((), (), ())
             yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(spans, pa.list_(pa.int32())), pa.array(items, pa.list_(pa.string()))],
+                [pa.array(n, pa.int64()), pa.array(spans, pa.list_(_SPAN)), pa.array(items, pa.list_(pa.string()))],
                 ["n_words", "spans", "items"],
             )
 
@@ -169,24 +169,32 @@ def benchmark_hits(text: Column, index: Fingerprints, spark: SparkSession) -> Co
 
 
 def _summary(hits: Column) -> Column:
-    """Column function: from the hits against each block, what is reported of a document."""
+    """Column function: from the hits against each block, what is reported of a document.
 
-    def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            rows = []
-            for blocks in batch.to_pylist():
-                spans = sorted(pair for h in blocks for pair in zip(h["spans"][::2], h["spans"][1::2], strict=True))
-                items = sorted({i for h in blocks for i in h["items"]})
-                n_hit = reached = 0
-                for a, b in spans:
-                    n_hit += max(0, b - max(a, reached))
-                    reached = max(reached, b)
-                digest = hashlib.sha256(",".join(items).encode()).hexdigest()
-                rows.append({"n_words": blocks[0]["n_words"], "n_hit": n_hit, "n_items": len(items), "items_sha256": digest})
-            yield pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("n_items", pa.int64()), ("items_sha256", pa.string())]))
+    Built-in functions only, so that a task needs no second Python worker beside the one that searches.
+    """
 
-    read.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(read, "n_words long, n_hit long, n_items long, items_sha256 string").asNondeterministic()(hits)
+    def report(blocks: Column) -> Column:
+        spans = F.array_sort(F.flatten(F.transform(blocks, lambda h: h["spans"])))
+        items = F.array_sort(F.array_distinct(F.flatten(F.transform(blocks, lambda h: h["items"]))))
+        covered = F.aggregate(
+            spans,
+            F.struct(F.lit(0).alias("n"), F.lit(0).alias("reached")),
+            lambda done, span: F.struct(
+                (done["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["first"], done["reached"]))).alias("n"),
+                F.greatest(done["reached"], span["end"]).alias("reached"),
+            ),
+            lambda done: done["n"].cast("long"),
+        )
+        return F.struct(
+            blocks[0]["n_words"].alias("n_words"),
+            covered.alias("n_hit"),
+            F.size(items).cast("long").alias("n_items"),
+            F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
+        )
+
+    # The lambda names the hits once, however often their parts are used.
+    return F.transform(F.array(hits), report)[0]
 
 
 def blocks_of(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, str | None]]]:
