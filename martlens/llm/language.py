@@ -147,9 +147,16 @@ def with_language(docs: DataFrame, name: str = "language", text_col: str = "text
 
 
 def in_a_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows whose text is in some language, with all their columns; texts without a letter go."""
+    """The rows whose text is in some language, with all their columns; null texts and texts without a letter go.
+
+    Without labelled rows no language can be told from another, and every text with a letter stays.
+    """
+    names, model = fit(docs, text_col=text_col)
+    if model is None:
+        return docs.where(F.col(text_col).rlike(r"\p{L}"))
     name = "_" + "_".join(docs.columns)
-    return with_language(docs, name, text_col).where(F.col(f"{name}.lang_pred") != UNKNOWN).drop(name)
+    found = docs.withColumn(name, detect(F.col(text_col).cast("binary"), names, model, docs.sparkSession))
+    return found.where(F.col(f"{name}.lang_pred") != UNKNOWN).drop(name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

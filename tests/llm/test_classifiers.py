@@ -45,6 +45,14 @@ def test_languages_are_learned_and_odd_texts_have_a_result(spark, scratch):
     assert {r.language.lang_pred for r in language.with_language(odd).collect()} == {"und"}
 
 
+def test_without_labels_every_text_with_a_letter_stays(spark, scratch):
+    docs = table(spark, scratch, odd_texts())
+    kept = language.in_a_language(docs)
+    assert kept.columns == docs.columns
+    expected = [t for _, t in odd_texts() if any(c.isalpha() for c in t or "")]
+    assert sorted(r.text for r in kept.collect()) == sorted(expected)
+
+
 def test_a_toxic_word_anywhere_marks_a_text(spark, scratch):
     pick = random.Random(4)
     texts, labels = [], []
