@@ -28,6 +28,22 @@ def test_copies_share_a_shard_where_they_fit(spark, scratch):
     assert together >= 30
 
 
+def test_copies_come_together_without_unlinked_texts(spark, scratch):
+    texts = [(i, f"text {i % 300}") for i in range(600)]
+    rows = sharding.shard_table(table(spark, scratch, texts), 6).collect()
+    assert sorted(Counter(r.shard for r in rows).values()) == [100] * 6
+    shards = defaultdict(set)
+    for r in rows:
+        shards[r.text_crc32].add(r.shard)
+    assert sum(len(s) > 1 for s in shards.values()) <= 5
+
+
+def test_moves_form_rings():
+    assert sharding.plan_moves({(0, 1): 5, (1, 2): 3, (2, 0): 4}, {}) == ({(0, 1): 3, (1, 2): 3, (2, 0): 3}, {})
+    assert sharding.plan_moves({(0, 1): 5}, {1: 2}) == ({(0, 1): 2}, {1: 0, 0: 2})
+    assert sharding.plan_moves({(0, 1): 5}, {0: 2}) == ({}, {0: 2})
+
+
 def test_a_group_larger_than_a_shard_and_an_empty_table(spark, scratch):
     rows = sharding.shard_table(table(spark, scratch, [(i, "same") for i in range(50)] + [(60 + i, str(i)) for i in range(50)]), 4).collect()
     assert sorted(Counter(r.shard for r in rows).values()) == [25] * 4
