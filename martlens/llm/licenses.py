@@ -5,6 +5,9 @@ fifths of the template's distinct words. Words are ordered by how often they occ
 rarest first: a match must share one of the template's first few words, its prefix, so blocks without
 any are never compared. Length and position then rule out most of the rest, and what is left is
 counted exactly. Phrases are templates that must stand in the text word for word.
+
+Notices of different licenses can differ in a single word. A notice therefore counts only if the block
+also holds, word for word, one of the marks that tell its license from the others.
 """
 
 from __future__ import annotations
@@ -38,6 +41,24 @@ NOTICES = {
     "This work is licensed under a Creative Commons Attribution License": "cc-by",
     "Licensed under CC BY-NC 4.0": "cc-by-nc",
     "Licensed under CC BY-SA 4.0": "cc-by-sa",
+    "Licensed under CC BY-ND 4.0": "cc-by-nd",
+    "This work is licensed under a Creative Commons Attribution-NonCommercial License": "cc-by-nc",
+    "This work is licensed under a Creative Commons Attribution-ShareAlike License": "cc-by-sa",
+    "This work is licensed under a Creative Commons Attribution-NoDerivatives License": "cc-by-nd",
+}
+
+# What tells a license from those with nearly the same notice; one of its marks is enough. A label
+# without marks needs none.
+MARKS = {
+    "apache-2.0": ("apache license", "apache software", "apache 2", "under the apache", "under apache"),
+    "mit": ("mit license", "under the mit", "under mit", "person obtaining a copy of this software", "person obtaining a copy of software"),
+    "gpl": ("gnu general", "gnu gpl"),
+    "lgpl": ("lesser general", "gnu lesser"),
+    "mpl-2.0": ("mozilla public",),
+    "cc-by": ("attribution license", "attribution 1", "attribution 2", "attribution 3", "attribution 4", "attribution international", "attribution unported", "attribution generic"),
+    "cc-by-nc": ("by nc", "attribution noncommercial", "attribution non commercial"),
+    "cc-by-sa": ("by sa", "nc sa", "attribution sharealike", "attribution share alike", "commercial sharealike", "commercial share alike", "noncommercial sharealike", "noncommercial share alike"),
+    "cc-by-nd": ("by nd", "nc nd", "attribution noderivatives", "attribution noderivs", "attribution no derivatives", "commercial noderivs", "noncommercial noderivatives", "noncommercial noderivs"),
 }
 
 
@@ -47,6 +68,7 @@ class Template:
     phrase: tuple[int, ...]  # word ranks in order, if it must stand word for word
     ranks: frozenset[int]
     needed: int
+    marks: tuple[tuple[int, ...], ...]  # one of them must stand word for word in the block, if there are any
 
 
 @dataclass
@@ -59,7 +81,13 @@ class TemplateIndex:
 
 
 def template_words(phrases: dict[str, str], notices: dict[str, str]) -> list[bytes]:
-    return sorted({w for text in [*phrases, *notices] for w in split_words(text.encode())})
+    marks = [mark for label in set(notices.values()) for mark in MARKS.get(label, ())]
+    return sorted({w for text in [*phrases, *notices, *marks] for w in split_words(text.encode())})
+
+
+def places_of(phrase: tuple[int, ...], ranks: list[int]) -> list[int]:
+    """Where a phrase stands word for word."""
+    return [i for i in range(len(ranks) - len(phrase) + 1) if tuple(ranks[i : i + len(phrase)]) == phrase]
 
 
 def index_templates(counts: dict[bytes, int], phrases: dict[str, str] = PHRASES, notices: dict[str, str] = NOTICES, containment: float = CONTAINMENT) -> TemplateIndex:
@@ -75,7 +103,8 @@ def index_templates(counts: dict[bytes, int], phrases: dict[str, str] = PHRASES,
         needed = len(own) if exact else max(1, int(np.ceil(containment * len(own) - 1e-9)))
         for rank in sorted(own)[: len(own) - needed + 1]:
             index.by_prefix.setdefault(rank, []).append(len(index.templates))
-        index.templates.append(Template(label, words if exact else (), own, needed))
+        marks = () if exact else tuple(tuple(ranks[w] for w in split_words(m.encode())) for m in MARKS.get(label, ()))
+        index.templates.append(Template(label, words if exact else (), own, needed, marks))
     return index
 
 
@@ -126,12 +155,13 @@ def scan(index: TemplateIndex, texts: list[bytes]) -> Iterator[dict]:
                 for t, share in block_matches(index, ranks):
                     template = index.templates[t]
                     if template.phrase:
-                        n = len(template.phrase)
-                        own = [start + i for i in range(min(STRIDE_WORDS, len(ranks))) if tuple(ranks[i : i + n]) == template.phrase]
+                        own = [start + i for i in places_of(template.phrase, ranks) if i < STRIDE_WORDS]
                         places += own
                         if not own:
                             continue
                         base.add(template.label)
+                    elif template.marks and not any(places_of(mark, ranks) for mark in template.marks):
+                        continue
                     labels.add(template.label)
                     score = max(score, share)
             yield {
@@ -152,8 +182,9 @@ def license_scan(text: Column, index: TemplateIndex, spark: SparkSession) -> Col
     """Column function: the licenses named in a text.
 
     n_base counts the places of phrases, first_word and last_word are the smallest and largest of them
-    (null if none). `labels` holds the phrases' and the notices' labels, empty if none; `score` is the
-    largest share of a matched template's words found in one block.
+    (null if none). `labels` holds the phrases' and the notices' labels, empty if none; a phrase names the
+    family, so a CC BY-NC notice has both `cc-by` and `cc-by-nc`. `score` is the largest share of a matched
+    template's words found in one block.
     """
     shared = spark.sparkContext.broadcast(index)
     kinds = {"long": pa.int64(), "string": pa.string(), "double": pa.float64()}

@@ -18,8 +18,10 @@ def _expected(text):
     for notice, label in licenses.NOTICES.items():
         own = set(_words(notice))
         for start in range(0, len(words), licenses.STRIDE_WORDS):
-            share = len(own.intersection(words[start : start + 2 * licenses.STRIDE_WORDS])) / len(own)
-            if share >= licenses.CONTAINMENT - 1e-9:
+            block = words[start : start + 2 * licenses.STRIDE_WORDS]
+            share = len(own.intersection(block)) / len(own)
+            marks = licenses.MARKS.get(label, ("",))
+            if share >= licenses.CONTAINMENT - 1e-9 and any(f" {m} ".replace("  ", " ") in f" {' '.join(block)} " for m in marks):
                 labels.add(label)
                 score = max(score, share)
     return len(words), len(at), min(places, default=None), max(places, default=None), base, ",".join(sorted(labels)), score
@@ -41,3 +43,26 @@ def test_every_block_that_meets_the_threshold_is_found(spark, scratch):
     rows = docs.select("doc_id", licenses.license_scan(F.col("text").cast("binary"), licenses.index_templates(counts), spark).alias("r")).select("doc_id", "r.*")
     key = lambda row: tuple((x is None, x or 0) for x in row)
     assert sorted(map(tuple, rows.collect()), key=key) == sorted([(i, *_expected(t)) for i, t in texts], key=key)
+
+
+def test_nearly_equal_notices_are_told_apart():
+    expected = {
+        "Licensed under CC BY 4.0": "cc-by",
+        "Licensed under CC BY 4.0. Elle a vendu sa maison.": "cc-by",
+        "Licensed under CC BY-NC 4.0": "cc-by,cc-by-nc",
+        "Licensed under CC BY-SA 4.0": "cc-by,cc-by-sa",
+        "Licensed under CC BY-NC-SA 4.0": "cc-by,cc-by-nc,cc-by-sa",
+        "This work is licensed under a Creative Commons Attribution 4.0 International License": "cc-by",
+        "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License": "cc-by-nc",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License": "gpl",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gpl,lgpl",
+        "Released under the MIT License": "mit",
+        "Released under the ISC License": "",
+        "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Educational Community License, Version 2.0": "",
+        "This Source Code Form is subject to the terms of the Eclipse Public License": "",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of the Font Software": "",
+    }
+    found = licenses.scan(licenses.index_templates({}), [text.encode() for text in expected])
+    assert {text: r["labels"] for text, r in zip(expected, found, strict=True)} == expected
