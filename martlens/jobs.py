@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.plans import customers, estimates, export, forecast, kpis, orders, products
+from martlens.plans import backlog, cube, customers, estimates, export, forecast, kpis, orders, prices, products, segments
 from martlens.session import run_dir
 from martlens.sources import conformed, quality
 from martlens.sources.star import FACT, load_star
@@ -88,6 +88,11 @@ order_sales_rank = _report(orders.order_sales_rank)
 top_orders_per_customer = _report(orders.top_orders_per_customer)
 days_to_next_order = _report(orders.days_to_next_order)
 customers_above_sales = _report(orders.customers_above_sales)
+price_change_since_last_sale = _report(prices.price_change_since_last_sale)
+open_orders_by_day = _report(backlog.open_orders_by_day)
+sales_cube = _report(cube.sales_cube)
+active_customers_30_days = _report(segments.active_customers_30_days)
+order_value_percentiles = _report(segments.order_value_percentiles)
 
 # Approximate reports -----------------------------------------------------------
 

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_PID, _MID, _OFF, _TOTAL = "_rk_pid", "_rk_mid", "_rk_offset", "_rk_total"
+PART, PLACE = "_rk_part", "_rk_place"
+_OFF, _TOTAL = "_rk_offset", "_rk_total"
 
 
 def _partitions(df: DataFrame, num_partitions: int | None) -> int:
@@ -33,6 +34,22 @@ def _partitions(df: DataFrame, num_partitions: int | None) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
+def sorted_parts(df: DataFrame, order: Sequence[Column], num_partitions: int | None = None) -> DataFrame:
+    """Rows sorted over range partitions, with the partition's number and a row id that rises within it.
+
+    Range bounds are sampled from the input, whose order after a shuffle is not fixed; the tagged rows
+    are materialised once (a reliable checkpoint in the shared folder), so that every later use sees the
+    same partitions and ids, also after a lost executor.
+    """
+    tagged = (
+        df.repartitionByRange(_partitions(df, num_partitions), *order)
+        .sortWithinPartitions(*order)
+        .withColumn(PART, F.spark_partition_id())
+        .withColumn(PLACE, F.monotonically_increasing_id())
+    )
+    return tagged.checkpoint(eager=True)
+
+
 def row_numbers(
     df: DataFrame,
     order: Sequence[Column],
@@ -44,30 +61,19 @@ def row_numbers(
 
     `order` holds sort expressions such as `F.col("x").desc_nulls_last()`.
     """
-    n = _partitions(df, num_partitions)
-    tagged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn(_PID, F.spark_partition_id())
-        .withColumn(_MID, F.monotonically_increasing_id())
-    )
-    # Range bounds are sampled from the input, whose order after a shuffle is
-    # not fixed; materialise the tagged rows once (a reliable checkpoint in the
-    # shared folder) so partition sizes, offsets and every later self-join see
-    # the same numbering, also after a lost executor.
-    tagged = tagged.checkpoint(eager=True)
-    sizes = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
-    everything = Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    tagged = sorted_parts(df, order, num_partitions)
+    sizes = tagged.groupBy(PART).agg(F.count(F.lit(1)).alias("_n"))
+    everything = Window.orderBy(PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = sizes.select(
-        _PID,
-        (F.sum("_n").over(Window.orderBy(_PID)) - F.col("_n")).alias(_OFF),
+        PART,
+        (F.sum("_n").over(Window.orderBy(PART)) - F.col("_n")).alias(_OFF),
         F.sum("_n").over(everything).alias(_TOTAL),
     )
-    local = F.col(_MID) - F.shiftleft(F.col(_PID).cast("bigint"), 33)
-    out = tagged.join(F.broadcast(offsets), _PID).withColumn(name, F.col(_OFF) + local + 1)
+    local = F.col(PLACE) - F.shiftleft(F.col(PART).cast("bigint"), 33)
+    out = tagged.join(F.broadcast(offsets), PART).withColumn(name, F.col(_OFF) + local + 1)
     if total:
         out = out.withColumn(total, F.col(_TOTAL))
-    return out.drop(_PID, _MID, _OFF, _TOTAL)
+    return out.drop(PART, PLACE, _OFF, _TOTAL)
 
 
 def _null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

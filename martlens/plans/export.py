@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import customers, estimates, forecast, kpis, orders, products
+from martlens.plans import backlog, cube, customers, estimates, forecast, kpis, orders, prices, products, segments
 from martlens.sources.star import Star
 
 # Every report that reads only the bound star, by the folder name it is written to.
@@ -71,6 +71,11 @@ _REPORTS = (
     orders.top_orders_per_customer,
     orders.days_to_next_order,
     orders.customers_above_sales,
+    prices.price_change_since_last_sale,
+    backlog.open_orders_by_day,
+    cube.sales_cube,
+    segments.active_customers_30_days,
+    segments.order_value_percentiles,
     customers.customer_ranking_at_scale,
     estimates.approx_kpi_distinct_counts,
     estimates.approx_monthly_distinct_customers,

@@ -1,13 +1,14 @@
 """The retail star: one fact table of order lines and four dimensions.
 
-Tables are bound with declared schemas; nothing is inferred. A `Star` is an
-immutable bundle of five DataFrames, so reports can be run on Parquet folders,
+Tables are bound with declared schemas; nothing is inferred. A `Star` is a
+bundle of five DataFrames, so reports can be run on Parquet folders,
 catalog tables, JDBC reads or in-memory test frames alike.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+import functools
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -133,27 +134,37 @@ def read_table(spark: SparkSession, path: str, name: str) -> DataFrame:
     return conform(name, spark.read.parquet(path))
 
 
-@dataclass(frozen=True)
 class Star:
-    """The five bound tables of the retail star."""
-
-    fact: DataFrame
-    customers: DataFrame
-    orders: DataFrame
-    products: DataFrame
-    shipments: DataFrame
-
-    def table(self, name: str) -> DataFrame:
-        return {
-            FACT: self.fact,
-            CUSTOMERS: self.customers,
-            ORDERS: self.orders,
-            PRODUCTS: self.products,
-            SHIPMENTS: self.shipments,
-        }[name]
+    """The five tables of the retail star. `bind` gives each table when it is first used, and once."""
+
+    def __init__(self, bind: Callable[[str], DataFrame]):
+        self.table = functools.cache(bind)
+
+    @property
+    def fact(self) -> DataFrame:
+        return self.table(FACT)
+
+    @property
+    def customers(self) -> DataFrame:
+        return self.table(CUSTOMERS)
+
+    @property
+    def orders(self) -> DataFrame:
+        return self.table(ORDERS)
+
+    @property
+    def products(self) -> DataFrame:
+        return self.table(PRODUCTS)
+
+    @property
+    def shipments(self) -> DataFrame:
+        return self.table(SHIPMENTS)
+
+    def with_table(self, name: str, table: DataFrame) -> Star:
+        return Star(lambda other: table if other == name else self.table(other))
 
     def with_fact(self, fact: DataFrame) -> Star:
-        return replace(self, fact=fact)
+        return self.with_table(FACT, fact)
 
     def joined(self, *dims: str, fact: DataFrame | None = None) -> DataFrame:
         """Fact lines inner-joined to exactly the named dimensions.
@@ -170,23 +181,32 @@ class Star:
 
 def star_from_tables(tables: dict[str, DataFrame]) -> Star:
     """Bind a `Star` from DataFrames keyed by table name, checking each schema."""
-    c = {name: conform(name, tables[name]) for name in TABLES}
-    return Star(c[FACT], c[CUSTOMERS], c[ORDERS], c[PRODUCTS], c[SHIPMENTS])
+    return Star({name: conform(name, tables[name]) for name in TABLES}.__getitem__)
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+@functools.lru_cache(maxsize=1000)
+def _stored_schema(spark: SparkSession, path: str) -> T.StructType:
+    """The schema in a table's footers. Reading them takes a Spark job, so a session does it once per table."""
+    return spark.read.parquet(path).schema
+
+
 def load_star(spark: SparkSession, root: str, verify: bool = True) -> Star:
     """Bind the star from `<root>/<table>.parquet` for each of the five tables.
 
-    The stored types are read from the file footers and checked (see
-    `check_schema`), then cast losslessly: a missing or incompatible column
-    raises `SchemaError`. Without `verify` the tables are read with their
-    declared schemas as they are, and a missing column is NULL.
+    When a report first uses a table, its stored types are read from the file footers and checked (see
+    `check_schema`), then cast losslessly: a missing or incompatible column raises `SchemaError`. A
+    session remembers the types of a path, so write tables of another schema to another path. Without
+    `verify` the tables are read with their declared schemas as they are, and a missing column is NULL.
     """
-    if verify:
-        return star_from_tables({name: spark.read.parquet(table_path(root, name)) for name in TABLES})
-    frames = [spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name)) for name in TABLES]
-    return Star(*frames)
+
+    def bind(name: str) -> DataFrame:
+        path = table_path(root, name)
+        if not verify:
+            return spark.read.schema(SCHEMAS[name]).parquet(path)
+        return conform(name, spark.read.schema(_stored_schema(spark, path)).parquet(path))
+
+    return Star(bind)

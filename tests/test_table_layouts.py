@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from martlens import jobs
 from martlens.plans import kpis
-from martlens.sources.star import FACT, TABLES, SchemaError
+from martlens.sources.star import FACT, ORDERS, SHIPMENTS, TABLES, SchemaError
 from martlens.streaming import jobs as streams
 
 STREAMS = {
@@ -63,8 +63,7 @@ def test_load_days_are_in_utc(spark, data_dir):
 
 
 def test_an_order_stored_twice_counts_once(spark):
-    from dataclasses import replace
-    from datetime import date
+        from datetime import date
 
     from edge_star import edge_star
 
@@ -72,6 +71,6 @@ def test_an_order_stored_twice_counts_once(spark):
     ships = star.shipments.withColumn("ship_date", F.when(F.col("ship_id") == 1, F.lit(date(2020, 1, 5))).when(F.col("ship_id") == 3, F.lit(date(2020, 2, 28))))
     ships = ships.withColumn("ship_mode", F.lit("AIR"))
     orders = star.orders.union(star.orders.where("ord_id = 1"))
-    rows = {r.order_priority: r for r in kpis.shipping_delay_by_mode(replace(star, shipments=ships, orders=orders)).collect()}
+    rows = {r.order_priority: r for r in kpis.shipping_delay_by_mode(star.with_table(SHIPMENTS, ships).with_table(ORDERS, orders)).collect()}
     high = rows["HIGH"]  # order 1 takes 4 days, order 3 none
     assert (float(high.mean_ship_days), high.max_ship_days, float(high.same_day_pct)) == (2.0, 4, 50.0)
