@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from martlens.plans import backlog, cube, customers, estimates, export, forecast, kpis, orders, prices, products, segments
 from martlens.session import run_dir
 from martlens.sources import conformed, quality
-from martlens.sources.star import FACT, load_star
+from martlens.sources.star import FACT, ORDERS, SHIPMENTS, load_star
+from martlens.streaming import closing, episodes, shipments
 from martlens.streaming import jobs as streams
 
 
@@ -142,9 +143,12 @@ def report_suite_export(spark: SparkSession, source: str) -> DataFrame:
 
 def _stream_run(spark: SparkSession, source: str, job: str):
     base = run_dir(spark, job)
-    # The bracket makes the path a pattern, which a stream reads whether it is one file or a folder of files.
-    lines = streams.fact_stream(spark, f"{source.rstrip('/')}/{FACT}.parque[t]")
-    return base, lines
+    return base, streams.fact_stream(spark, _pattern(source, FACT))
+
+
+def _pattern(source: str, name: str) -> str:
+    """The path of a table as a pattern, which a stream reads whether it is one file or a folder of files."""
+    return f"{source.rstrip('/')}/{name}.parque[t]"
 
 
 def daily_sales_stream(spark: SparkSession, source: str) -> DataFrame:
@@ -175,3 +179,22 @@ def incremental_line_merge(spark: SparkSession, source: str) -> DataFrame:
     base, lines = _stream_run(spark, source, "incremental_line_merge")
     streams.run_line_merge(lines, f"{base}/lines", f"{base}/checkpoint").awaitTermination()
     return streams.read_merged_lines(spark, f"{base}/lines")
+
+
+def buying_episodes(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "buying_episodes")
+    episodes.run_buying_episodes(lines, load_star(spark, source), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return episodes.read_buying_episodes(spark, f"{base}/table")
+
+
+def streaming_month_close(spark: SparkSession, source: str) -> DataFrame:
+    base, lines = _stream_run(spark, source, "streaming_month_close")
+    closing.run_month_close(lines, load_star(spark, source), f"{base}/books", f"{base}/checkpoint").awaitTermination()
+    return closing.read_month_close(spark, f"{base}/books")
+
+
+def streaming_order_shipments(spark: SparkSession, source: str) -> DataFrame:
+    base = run_dir(spark, "streaming_order_shipments")
+    orders, ships = shipments.dimension_streams(spark, _pattern(source, ORDERS), _pattern(source, SHIPMENTS))
+    shipments.run_order_shipments(orders, ships, load_star(spark, source), f"{base}/table", f"{base}/checkpoint").awaitTermination()
+    return shipments.read_order_shipments(spark, f"{base}/table")

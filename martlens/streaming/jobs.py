@@ -34,13 +34,16 @@ def fact_stream(spark: SparkSession, folder: str, pattern: str | None = None, fi
     return reader.parquet(folder)
 
 
-def _run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
+def run(query_writer, checkpoint: str, once: bool) -> StreamingQuery:
+    """Start a stream that resumes from `checkpoint`; with `once` it stops after all files that are there."""
     writer = query_writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if once else writer
     return writer.start()
 
 
-def _overwrite_batch(path: str):
+def overwrite_batch(path: str):
+    """A writer of (rows, batch id) that gives each batch its own folder, written anew if the batch is repeated."""
+
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
 
@@ -60,14 +63,14 @@ def daily_sales_updates(lines: DataFrame, star: Star) -> DataFrame:
 
 def run_daily_sales(lines: DataFrame, star: Star, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep `target` equal to the daily sales of all lines seen so far (days are bounded by the calendar)."""
-    writer = daily_sales_updates(lines, star).writeStream.outputMode("complete").foreachBatch(_overwrite_batch(target))
-    return _run(writer, checkpoint, once)
+    writer = daily_sales_updates(lines, star).writeStream.outputMode("complete").foreachBatch(overwrite_batch(target))
+    return run(writer, checkpoint, once)
 
 
 def read_daily_sales(spark: SparkSession, target: str) -> DataFrame:
     """Daily sales, profit and line count kept at `target`, money rounded; no rows before any batch."""
     empty = spark.createDataFrame([], "order_date date, _sales decimal(22,2), _profit decimal(22,2), line_count bigint")
-    return _latest(_read_or(spark, target, empty)).select(
+    return latest_batch(read_or(spark, target, empty)).select(
         "order_date",
         money(F.col("_sales")).alias("daily_sales"),
         money(F.col("_profit")).alias("daily_profit"),
@@ -110,11 +113,11 @@ def kpi_updates(lines: DataFrame) -> DataFrame:
 
 def run_kpi_totals(lines: DataFrame, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Emit the updated KPI totals after each batch to `<target>/batch_id=<n>`."""
-    writer = kpi_updates(lines).writeStream.outputMode("complete").foreachBatch(_overwrite_batch(target))
-    return _run(writer, checkpoint, once)
+    writer = kpi_updates(lines).writeStream.outputMode("complete").foreachBatch(overwrite_batch(target))
+    return run(writer, checkpoint, once)
 
 
-def _read_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
+def read_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
     """The table at `target`, or `empty` if no batch has written it yet. Any other failure to read it is raised."""
     try:
         return spark.read.parquet(target)
@@ -124,7 +127,7 @@ def _read_or(spark: SparkSession, target: str, empty: DataFrame) -> DataFrame:
         return empty.withColumn("batch_id", F.lit(-1))
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def latest_batch(rows: DataFrame) -> DataFrame:
     """The rows of the latest batch. Earlier ones stay in place, so a reader always finds a whole table."""
     return rows.where(F.col("batch_id") == rows.agg(F.max("batch_id")).first()[0])
 
@@ -135,9 +138,9 @@ def read_kpi_totals(spark: SparkSession, target: str, latest_only: bool = True)
     Before any line has arrived this is the row of no lines: both counts 0, the rest NULL.
     """
     none_yet = kpi_updates(spark.createDataFrame([], SCHEMAS[FACT]))
-    rows = _read_or(spark, target, none_yet)
+    rows = read_or(spark, target, none_yet)
     if latest_only:
-        rows = _latest(rows)
+        rows = latest_batch(rows)
     return rows.select(
         money(F.col("_sales")).alias("total_sales"),
         money(F.col("_profit")).alias("total_profit"),
@@ -176,8 +179,8 @@ def segment_month_updates(lines: DataFrame, star: Star) -> DataFrame:
 
 def run_segment_monthly(lines: DataFrame, star: Star, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Keep `target` equal to the segment-month table of all lines seen so far."""
-    writer = segment_month_updates(lines, star).writeStream.outputMode("complete").foreachBatch(_overwrite_batch(target))
-    return _run(writer, checkpoint, once)
+    writer = segment_month_updates(lines, star).writeStream.outputMode("complete").foreachBatch(overwrite_batch(target))
+    return run(writer, checkpoint, once)
 
 
 def read_segment_monthly(spark: SparkSession, target: str) -> DataFrame:
@@ -185,7 +188,7 @@ def read_segment_monthly(spark: SparkSession, target: str) -> DataFrame:
     empty = spark.createDataFrame(
         [], "customer_segment string, order_month string, order_count bigint, _sales decimal(22,2), _profit decimal(22,2)"
     )
-    return _latest(_read_or(spark, target, empty)).select(
+    return latest_batch(read_or(spark, target, empty)).select(
         "customer_segment",
         "order_month",
         F.col("order_count").cast("bigint"),
@@ -218,7 +221,7 @@ def loss_alerts(lines: DataFrame, star: Star) -> DataFrame:
 def run_loss_alerts(lines: DataFrame, star: Star, target: str, checkpoint: str, once: bool = True) -> StreamingQuery:
     """Append alerts to the Parquet table at `target`; the file sink's log makes each appear once."""
     writer = loss_alerts(lines, star).writeStream.outputMode("append").format("parquet").option("path", target)
-    return _run(writer, checkpoint, once)
+    return run(writer, checkpoint, once)
 
 
 # Incremental merge of lines ------------------------------------------------------
@@ -245,17 +248,17 @@ def run_line_merge(
     """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _overwrite_batch(f"{target}/changes")(latest_per_line(batch), batch_id)
+        overwrite_batch(f"{target}/changes")(latest_per_line(batch), batch_id)
         if (batch_id + 1) % fold_every == 0:
             fold_changes(batch.sparkSession, target, batch_id)
 
     writer = lines.writeStream.foreachBatch(merge)
-    return _run(writer, checkpoint, once)
+    return run(writer, checkpoint, once)
 
 
 def _folded_through(spark: SparkSession, target: str) -> int:
     """The last batch that the newest finished base table covers, -1 without one."""
-    folds = _read_or(spark, f"{target}/folds", spark.createDataFrame([], "line_count bigint"))
+    folds = read_or(spark, f"{target}/folds", spark.createDataFrame([], "line_count bigint"))
     last = folds.agg(F.max("batch_id")).first()[0]
     return -1 if last is None else last
 
@@ -268,9 +271,9 @@ def fold_changes(spark: SparkSession, target: str, batch_id: int) -> None:
     """
     if _folded_through(spark, target) >= batch_id:
         return
-    _overwrite_batch(f"{target}/base")(read_merged_lines(spark, target), batch_id)
+    overwrite_batch(f"{target}/base")(read_merged_lines(spark, target), batch_id)
     written = spark.read.parquet(f"{target}/base/batch_id={batch_id}")
-    _overwrite_batch(f"{target}/folds")(written.agg(F.count(F.lit(1)).alias("line_count")), batch_id)
+    overwrite_batch(f"{target}/folds")(written.agg(F.count(F.lit(1)).alias("line_count")), batch_id)
 
 
 def read_merged_lines(spark: SparkSession, target: str) -> DataFrame:
