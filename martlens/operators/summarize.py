@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -138,6 +139,9 @@ def summarize(
     group columns and distinct-count keys before any join. If the groups hold
     all join keys, distinct counts are finished before the join as well, so a
     customer with very many orders is joined as one row.
+
+    Several distinct counts are taken one by one and merged by group. In one
+    aggregation Spark would repeat every line for each of them.
     """
     partials: dict[str, Partial] = {}
     distinct: list[str] = []
@@ -148,31 +152,52 @@ def summarize(
             if k not in distinct:
                 distinct.append(k)
 
-    def finals(get: Callable[[str | Partial], Column]) -> list[Column]:
-        return [m.final(get).alias(name) for name, m in measures.items()]
+    if len(distinct) < 2:
+        grouped = _grouped(fact, by, partials, distinct, joins, fact_columns, preaggregate)
+    else:
+        # Sums go with a count by a join key if there is one: that key is all the fact is reduced to.
+        join_keys = {key for _, key in joins}
+        distinct.sort(key=lambda k: k not in join_keys)
+        parts = [
+            _grouped(fact, by, {} if i else partials, [k], joins, fact_columns, preaggregate or k in join_keys)
+            for i, k in enumerate(distinct)
+        ]
+        keys = parts[0].columns[: len(by)]
+        merged = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        grouped = merged.groupBy(*keys).agg(*[F.max(c).alias(c) for c in merged.columns if c not in keys])
 
     def column_of(item: str | Partial) -> Column:
         return F.col(item.name if isinstance(item, Partial) else _d(item))
 
-    group_names = list(by)
+    return grouped.select(*grouped.columns[: len(by)], *[m.final(column_of).alias(name) for name, m in measures.items()])
+
+
+def _aggregated(rows: DataFrame, by: Sequence[str | Column], aggs: list[Column]) -> DataFrame:
+    return rows.groupBy(*by).agg(*aggs or [F.count(F.lit(1)).alias("_rows")])
 
-    def keys_of(grouped: DataFrame) -> list[str]:
-        return grouped.columns[: len(group_names)]
 
+def _grouped(
+    fact: DataFrame,
+    by: Sequence[str | Column],
+    partials: dict[str, Partial],
+    distinct: Sequence[str],
+    joins: Sequence[Join],
+    fact_columns: Sequence[str],
+    preaggregate: bool,
+) -> DataFrame:
+    """The groups of `summarize` with their partial aggregates and distinct counts."""
     if not joins or not preaggregate:
         rows = fact
         for dim, key in joins:
             rows = rows.join(dim, key, "inner")
         aggs = [p.over_lines().alias(n) for n, p in partials.items()]
-        aggs += [F.count_distinct(F.col(k)).alias(_d(k)) for k in distinct]
-        grouped = rows.groupBy(*group_names).agg(*aggs) if aggs else rows.groupBy(*group_names).agg(F.count(F.lit(1)))
-        return grouped.select(*keys_of(grouped), *finals(column_of))
+        return _aggregated(rows, by, aggs + [F.count_distinct(F.col(k)).alias(_d(k)) for k in distinct])
 
     dim_columns = {c for dim, _ in joins for c in dim.columns}
     fact_side = [c for c in _names(by) if c in fact.columns and c not in dim_columns]
     finished = not fact_columns and all(key in _names(by) for _, key in joins)
     grain = []
-    for c in [key for _, key in joins] + fact_side + list(fact_columns) + ([] if finished else distinct):
+    for c in [key for _, key in joins] + fact_side + list(fact_columns) + ([] if finished else list(distinct)):
         if c not in grain:
             grain.append(c)
     # Minima and maxima of dimension columns are taken after the join; they do
@@ -184,16 +209,31 @@ def summarize(
             raise ValueError(f"{p.kind} of dimension column {p.column} needs preaggregate=False")
     reduced = [p.over_lines().alias(n) for n, p in on_fact.items()]
     reduced += [F.count_distinct(F.col(k)).alias(_d(k)) for k in distinct] if finished else []
-    pre = fact.groupBy(*grain).agg(*reduced or [F.count(F.lit(1))])
-    rows = pre
+    rows = _aggregated(fact, grain, reduced)
+    if finished and not on_dims and len(_names(by)) == len(by):
+        return _joined_once(rows, by, on_fact, distinct, joins)
     for dim, key in joins:
         rows = rows.join(dim, key, "inner")
     aggs = [p.over_partials().alias(n) for n, p in on_fact.items()]
     aggs += [p.over_lines().alias(n) for n, p in on_dims.items()]
     # Repeated dimension rows repeat a finished count; they do not add to it.
     aggs += [(F.max(_d(k)) if finished else F.count_distinct(F.col(k))).alias(_d(k)) for k in distinct]
-    grouped = rows.groupBy(*group_names).agg(*aggs) if aggs else rows.groupBy(*group_names).agg(F.count(F.lit(1)))
-    return grouped.select(*keys_of(grouped), *finals(column_of))
+    return _aggregated(rows, by, aggs)
+
+
+def _joined_once(rows: DataFrame, by: Sequence[str], partials: dict[str, Partial], distinct: Sequence[str], joins: Sequence[Join]) -> DataFrame:
+    """Join reduced fact rows whose groups hold all join keys, so that each joined row is a group.
+
+    Equal dimension rows are joined as one with their number, by which sums and counts are multiplied. No
+    grouping follows the join, which leaves Spark free to split the partition of a very large key.
+    """
+    copies = F.lit(1).cast("decimal(10,0)")
+    for i, (dim, key) in enumerate(joins):
+        name = f"_copies_{i}"
+        versions = dim.groupBy(*[c for c in dim.columns if c == key or c in by]).agg(F.count(F.lit(1)).cast("decimal(10,0)").alias(name))
+        rows, copies = rows.join(versions, key, "inner"), copies * F.col(name) if i else F.col(name)
+    times = lambda p: F.col(p.name) * copies if p.kind in ("sum", "count") else F.col(p.name)
+    return rows.select(*by, *[times(p).alias(n) for n, p in partials.items()], *[_d(k) for k in distinct])
 
 
 def time_rollup(

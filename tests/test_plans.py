@@ -3,8 +3,10 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlens.plans.export import SUITE
+from martlens.plans.orders import customer_order_sales
 from martlens.sources.star import load_star
 
 
@@ -46,3 +48,31 @@ def test_a_customer_with_many_orders_is_joined_as_few_rows(spark, star):
         assert "WindowGroupLimit" in _plan(SUITE["top_orders_per_customer"](star)).split("SortMergeJoin", 1)[1]
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", kept)
+
+
+@pytest.mark.parametrize("report", ["kpi_summary", "category_performance", "segment_performance", "kpi_by_year"])
+def test_distinct_counts_do_not_repeat_lines(star, report):
+    assert "Expand" not in _plan(SUITE[report](star))
+
+
+def test_the_join_of_a_customer_with_most_orders_is_split(spark, star):
+    """With broadcasts off and a third of all orders by one customer, adaptive execution splits that join."""
+    lines = star.fact.withColumn("cust_id", F.when(F.col("ord_id") % 3 == 0, F.lit(star.customers.first().cust_id)).otherwise(F.col("cust_id")))
+    small = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2000",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    kept = {key: spark.conf.get(key, None) for key in small}
+    for key, value in small.items():
+        spark.conf.set(key, value)
+    try:
+        sales = customer_order_sales(star.with_fact(lines.repartition(8)))
+        sales.collect()
+        assert "SortMergeJoin(skew=true)" in _plan(sales)
+    finally:
+        for key, value in kept.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
