@@ -1,3 +1,4 @@
+import math
 import re
 
 from odd_documents import odd_texts, table
@@ -16,18 +17,18 @@ def _expected(text):
     places, labels = [i for i, _ in at], {v for _, v in at}
     base, score = ",".join(sorted(labels)), 1.0 if at else 0.0
     for notice, label in licenses.NOTICES.items():
-        own = set(_words(notice))
-        for start in range(0, len(words), licenses.STRIDE_WORDS):
-            block = words[start : start + 2 * licenses.STRIDE_WORDS]
-            share = len(own.intersection(block)) / len(own)
-            marks = licenses.MARKS.get(label, ("",))
-            if share >= licenses.CONTAINMENT - 1e-9 and any(f" {m} ".replace("  ", " ") in f" {' '.join(block)} " for m in marks):
+        own, reach = set(_words(notice)), math.ceil(len(_words(notice)) / licenses.CONTAINMENT - 1e-9)
+        marks = licenses.MARKS.get(label, ("",))
+        for start in range(max(len(words) - reach, 0) + 1):
+            stretch = words[start : start + reach]
+            share = len(own.intersection(stretch)) / len(own)
+            if share >= licenses.CONTAINMENT - 1e-9 and any(f" {m} ".replace("  ", " ") in f" {' '.join(stretch)} " for m in marks):
                 labels.add(label)
                 score = max(score, share)
     return len(words), len(at), min(places, default=None), max(places, default=None), base, ",".join(sorted(labels)), score
 
 
-def test_every_block_that_meets_the_threshold_is_found(spark, scratch):
+def test_every_stretch_that_meets_the_threshold_is_found(spark, scratch):
     filler = "word " * 50
     texts = odd_texts() + [
         (100, "CC BY, all rights reserved. cc by"),
@@ -37,6 +38,8 @@ def test_every_block_that_meets_the_threshold_is_found(spark, scratch):
         (104, "the gnu general public license. This program is free software you can redistribute it under the terms of"),
         (105, "version apache"),
     ]
+    headers = [n for n in licenses.NOTICES if len(n) > 300]
+    texts += [(200 + i, filler * (i + 1) + " and ".join(n.split("and")[: -1 or None]) + filler) for i, n in enumerate(headers)]
     docs = table(spark, scratch, texts)
     counts = licenses.word_counts(docs, licenses.template_words(licenses.PHRASES, licenses.NOTICES))
     assert counts[b"by"] == sum(_words(t).count("by") for _, t in texts)
@@ -58,7 +61,9 @@ def test_nearly_equal_notices_are_told_apart():
         "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License": "gpl,lgpl",
         "Released under the MIT License": "mit",
         "Released under the ISC License": "",
+        "Released under the ISC License. It is shorter than the MIT License.": "",
         "Licensed under the Apache License, Version 2.0": "apache-2.0",
+        "Licensed under the Apache License, Version 1.0": "",
         "Licensed under the Educational Community License, Version 2.0": "",
         "This Source Code Form is subject to the terms of the Eclipse Public License": "",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software": "mit",
@@ -66,3 +71,16 @@ def test_nearly_equal_notices_are_told_apart():
     }
     found = licenses.scan(licenses.index_templates({}), [text.encode() for text in expected])
     assert {text: r["labels"] for text, r in zip(expected, found, strict=True)} == expected
+
+
+def test_long_headers_and_disclaimers():
+    """Whole headers with a tenth of their words changed, far into a text; a template may have any length."""
+    long = " ".join(f"w{i}" for i in range(200))
+    notices = {n: v for n, v in licenses.NOTICES.items() if len(n) > 300} | {long: "long"}
+    index = licenses.index_templates({}, notices=notices)
+    changed = [" ".join("other" if i % 10 == 5 else w for i, w in enumerate(_words(n))) for n in [*notices][-2:]]
+    for text, label in [*notices.items(), *zip(changed, [*notices.values()][-2:], strict=True)]:
+        (found,) = licenses.scan(index, [("word " * 777 + text + " word" * 99).encode()])
+        assert label in found["labels"].split(",")
+    (none,) = licenses.scan(index, [(" word word ".join(long.split())).encode()])
+    assert none["labels"] == ""
