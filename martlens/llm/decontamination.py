@@ -2,30 +2,35 @@
 
 Words become numbers, k consecutive numbers one hash, and of every w consecutive hashes the smallest
 is kept as a fingerprint. Two texts that share k + w - 1 = 10 words keep the same fingerprint inside
-the shared span, so joining fingerprints misses no span of that length. Each joined pair is then
-extended word by word, which also rejects chance hits. The benchmark is taken in blocks of bounded
-size, each sent to all tasks, so documents are never shuffled.
+the shared span, so joining the fingerprints of documents and benchmark misses no span of that length.
+Each joined pair is then extended word by word, which also rejects chance hits.
+
+Most documents share nothing with the benchmark. A bitmap of fixed size tells tasks which fingerprints can
+occur there at all, and only those of a document are joined.
 """
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.llm.text import byte_texts, documents, mix64, slices, split_words
+from martlens.llm.text import byte_texts, documents, mix64, row_id, slices, split_words, stored, without_rows
 
 SPAN_WORDS = 10
 GRAM_WORDS = 6
-BLOCK_BYTES = 32 << 20
+BITMAP_BITS = 27  # a bitmap of 16 MB, however large the benchmark is
 
 _NONE = np.uint64((1 << 64) - 1)
 _SPAN = pa.struct([("first", pa.int32()), ("end", pa.int32())])
-_HITS = "n_words long, spans array<struct<first: int, end: int>>, items array<string>"
+_MARK = pa.struct([("span", pa.int32()), ("hash", pa.int64())])
+_MARKS = "n_words long, marks array<struct<span: int, hash: long>>"
 
 
 def gram_hashes(words: np.ndarray, k: int) -> np.ndarray:
@@ -57,7 +62,7 @@ def winnow(hashes: np.ndarray, window: int) -> np.ndarray:
 
 @dataclass
 class Fingerprints:
-    """Fingerprints of a block of benchmark texts. `scales`: (k, shortest span) to sorted hashes and places."""
+    """Fingerprints of benchmark texts. `scales`: (k, shortest span) to sorted hashes and places."""
 
     numbers: dict[bytes, int] = field(default_factory=dict)
     words: np.ndarray = field(default_factory=lambda: np.empty(0, np.int32))
@@ -152,82 +157,132 @@ def _search(texts: list[bytes], index: Fingerprints) -> Iterator[tuple[int, list
             yield n, spans.get(d, []), sorted(items.get(d, ()))
 
 
-def benchmark_hits(text: Column, index: Fingerprints, spark: SparkSession) -> Column:
-    """Column function: words of the text, stretches (first, end) found in the indexed items, and those items."""
-    shared = spark.sparkContext.broadcast(index)
+def _marks(texts: list[bytes], spans: list[int] | None, bitmap: np.ndarray | None) -> Iterator[tuple[int, list[tuple[int, int]]]]:
+    """Per text: its number of words, and its distinct (span length, fingerprint) pairs.
+
+    Without `spans` each text is a benchmark item, with fingerprints for its own span only. With a
+    `bitmap`, fingerprints that are not in it are left out.
+    """
+    for first, end in slices(texts):
+        split = [split_words(text) for text in texts[first:end]]
+        sizes = np.array([len(words) for words in split])
+        words = np.fromiter((crc32(w) + 1 if w is not None else 0 for own in split for w in (*own, None)), np.int64, sizes.sum() + len(sizes))
+        starts = np.cumsum(np.append(0, sizes + 1))
+        found: list[np.ndarray] = []
+        for span in spans if spans is not None else np.unique(np.minimum(sizes[sizes > 0], SPAN_WORDS)).tolist():
+            size = GRAM_WORDS if span == SPAN_WORDS else span
+            hashes = gram_hashes(words, size)
+            at = winnow(hashes, span - size + 1)
+            if bitmap is not None:
+                bits = hashes[at] >> np.uint64(65 - (8 * len(bitmap)).bit_length())
+                at = at[(bitmap[bits >> np.uint64(3)] >> (bits & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+            owner = np.searchsorted(starts, at, "right") - 1
+            if spans is None:
+                own = np.minimum(sizes[owner], SPAN_WORDS) == span
+                at, owner = at[own], owner[own]
+            found.append(np.stack([owner, np.full(len(at), span), hashes[at].view(np.int64)], 1))
+        marks: list[list[tuple[int, int]]] = [[] for _ in split]
+        for owner, span, value in np.unique(np.concatenate(found), axis=0).tolist() if found else ():
+            marks[owner].append((span, value))
+        yield from zip(sizes.tolist(), marks, strict=True)
+
+
+def text_marks(text: Column, spans: list[int] | None = None, bitmap: bytes | None = None, spark: SparkSession | None = None) -> Column:
+    """Column function: struct of `n_words` and `marks`, the fingerprints to join; see `_marks`."""
+    shared = spark.sparkContext.broadcast(bitmap) if spark else None
 
     def read(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        bits = np.frombuffer(shared.value, np.uint8) if shared else None
         for batch in batches:
-            n, spans, items = zip(*_search(byte_texts(batch), shared.value), strict=True) if len(batch) else ((), (), ())
-            yield pa.StructArray.from_arrays(
-                [pa.array(n, pa.int64()), pa.array(spans, pa.list_(_SPAN)), pa.array(items, pa.list_(pa.string()))],
-                ["n_words", "spans", "items"],
-            )
+            n, marks = zip(*_marks(byte_texts(batch), spans, bits), strict=True) if len(batch) else ((), ())
+            yield pa.StructArray.from_arrays([pa.array(n, pa.int64()), pa.array(marks, pa.list_(_MARK))], ["n_words", "marks"])
 
     read.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.arrow_udf(read, _HITS).asNondeterministic()(text)
+    return F.arrow_udf(read, _MARKS).asNondeterministic()(text)
 
 
-def _summary(hits: Column) -> Column:
-    """Column function: from the hits against each block, what is reported of a document.
+def shared_spans(text: Column, item: Column) -> Column:
+    """Column function: the (first, end) stretches of a text's words that stand in one benchmark item."""
 
-    Built-in functions only, so that a task needs no second Python worker beside the one that searches.
-    """
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        index = functools.lru_cache(maxsize=256)(lambda content: fingerprints([("", content)]))
+        for texts, items in batches:
+            pairs = zip(byte_texts(texts), items.to_pylist(), strict=True)
+            yield pa.array([next(_search([t], index(i)))[1] for t, i in pairs], pa.list_(_SPAN))
+
+    read.__annotations__ = {"batches": Iterator[tuple[pa.Array, pa.Array]], "return": Iterator[pa.Array]}
+    return F.arrow_udf(read, "array<struct<first: int, end: int>>").asNondeterministic()(text, item)
 
-    def report(blocks: Column) -> Column:
-        spans = F.array_sort(F.flatten(F.transform(blocks, lambda h: h["spans"])))
-        items = F.array_sort(F.array_distinct(F.flatten(F.transform(blocks, lambda h: h["items"]))))
-        covered = F.aggregate(
-            spans,
-            F.struct(F.lit(0).alias("n"), F.lit(0).alias("reached")),
-            lambda done, span: F.struct(
-                (done["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["first"], done["reached"]))).alias("n"),
-                F.greatest(done["reached"], span["end"]).alias("reached"),
-            ),
-            lambda done: done["n"].cast("long"),
-        )
-        return F.struct(
-            blocks[0]["n_words"].alias("n_words"),
-            covered.alias("n_hit"),
-            F.size(items).cast("long").alias("n_items"),
-            F.sha2(F.array_join(items, ",").cast("binary"), 256).alias("items_sha256"),
-        )
-
-    # The lambda names the hits once, however often their parts are used.
-    return F.transform(F.array(hits), report)[0]
-
-
-def blocks_of(benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Iterator[list[tuple[str | None, str | None]]]:
-    """The distinct (item_id, text) pairs in blocks of about `block_bytes` of text; one block at least."""
-    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    n = -(-size // block_bytes) or 1
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(n))
-    for i in range(n):
-        yield [(r.item_id, r.text) for r in items.where(block == i).collect()]
-
-
-def contamination(text: Column, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> Column:
-    """Column function: how much of a text stands in benchmark items.
-
-    Any 10 consecutive words of an item, or a shorter item as a whole, count wherever they occur.
-    Gives n_words, n_hit (words inside an occurrence), n_items and items_sha256 (of the sorted,
+
+def fingerprint_bitmap(marks: DataFrame) -> bytes:
+    """Which leading bits the fingerprints of `marks` have; `BITMAP_BITS` bound its size."""
+    place = F.shiftrightunsigned("hash", 64 - BITMAP_BITS) + 1
+    parts = marks.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    out = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
+    for row in parts.collect():
+        own = np.frombuffer(bytes(row.bits), np.uint8)
+        out[(row.part - 1) * len(own) :][: len(own)] = own
+    return out.tobytes()
+
+
+def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The words of each row of a Parquet table, and the rows that share spans with benchmark items.
+
+    First (row_id, n_words) of all rows, then (row_id, item_id, spans) of each row and item that share any.
+    """
+    spark = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), F.col("text").alias("item")).distinct()
+    items = stored(items.withColumn("marks", text_marks(F.col("item").cast("binary"))["marks"]).where(F.size("marks") > 0), "benchmark")
+    keyed = items.withColumn("item_row", row_id(items))
+    marks = keyed.select("item_row", F.inline("marks"))
+    spans = [r.span for r in marks.select("span").distinct().collect()]  # 10 at most
+    rows = docs.select(row_id(docs).alias("row_id"), F.col(text_col).alias("text"))
+    read = text_marks(F.col("text").cast("binary"), spans, fingerprint_bitmap(marks), spark)
+    words = stored(rows.select("row_id", read.alias("r")).select("row_id", "r.*"), "benchmark")
+    pairs = stored(words.select("row_id", F.inline("marks")).join(marks, ["span", "hash"]).select("row_id", "item_row").distinct(), "benchmark")
+    both = pairs.join(rows, "row_id").join(keyed.select("item_row", "item_id", "item"), "item_row")
+    hits = both.select("row_id", "item_id", shared_spans(F.col("text").cast("binary"), F.col("item")).alias("spans"))
+    return words.drop("marks"), hits.where(F.size("spans") > 0)
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """How much of each text of a Parquet table stands in benchmark items.
+
+    Any 10 consecutive words of an item, or a shorter item as a whole, count wherever they occur. Returns
+    id_col, n_words, n_hit (words inside an occurrence), n_items and items_sha256 (of the sorted,
     comma-joined item_ids). Null texts and items have no words; a null item_id is written as empty.
     """
-    spark = benchmark.sparkSession
-    return _summary(F.array(*[benchmark_hits(text, fingerprints(b), spark) for b in blocks_of(benchmark, block_bytes)]))
+    words, hits = benchmark_hits(docs, benchmark, text_col)
+    covered = F.aggregate(
+        F.array_sort("spans"),
+        F.struct(F.lit(0).alias("n"), F.lit(0).alias("reached")),
+        lambda done, span: F.struct(
+            (done["n"] + F.greatest(F.lit(0), span["end"] - F.greatest(span["first"], done["reached"]))).alias("n"),
+            F.greatest(done["reached"], span["end"]).alias("reached"),
+        ),
+        lambda done: done["n"].cast("long"),
+    )
+    found = hits.groupBy("row_id").agg(
+        F.flatten(F.collect_set("spans")).alias("spans"), F.array_sort(F.collect_set(F.coalesce("item_id", F.lit("")))).alias("items")
+    )
+    found = found.select("row_id", covered.alias("n_hit"), F.size("items").cast("long").alias("n_items"), F.array_join("items", ",").alias("items"))
+    ids = docs.select(row_id(docs).alias("row_id"), F.col(id_col).alias("id"))
+    none = F.lit(0).cast("long")
+    return ids.join(words, "row_id").join(found, "row_id", "left").select(
+        F.col("id").alias(id_col),
+        "n_words",
+        F.coalesce("n_hit", none).alias("n_hit"),
+        F.coalesce("n_items", none).alias("n_items"),
+        F.sha2(F.coalesce("items", F.lit("")).cast("binary"), 256).alias("items_sha256"),
+    )
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows whose text shares no span with any benchmark item, with all their columns."""
-    name = "_" + "_".join(docs.columns)
-    found = docs.withColumn(name, contamination(F.col(text_col).cast("binary"), benchmark))
-    return found.where(F.col(f"{name}.n_hit") == 0).drop(name)
+    """The rows of a Parquet table whose text shares no span with any benchmark item, with all their columns."""
+    return without_rows(docs, benchmark_hits(docs, benchmark, text_col)[1].select("row_id").distinct())
 
 
 def document_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document stands in benchmark items, to keep test material out of training."""
-    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
-    found = contamination(F.col("text").cast("binary"), benchmark)
-    rows = documents(spark, folder).select("doc_id", found.alias("r")).select("doc_id", "r.*")
-    return rows.withColumn("contaminated", F.col("n_hit") > 0)
+    found = contamination(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+    return found.withColumn("contaminated", F.col("n_hit") > 0)

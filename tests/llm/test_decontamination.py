@@ -34,12 +34,12 @@ def _case():
     return texts, items
 
 
-@pytest.mark.parametrize("block_bytes", [40, 1 << 25])
-def test_hits_match_a_plain_search(spark, scratch, block_bytes):
+@pytest.mark.parametrize("bits", [15, 27])
+def test_hits_match_a_plain_search(spark, scratch, monkeypatch, bits):
+    monkeypatch.setattr(decontamination, "BITMAP_BITS", bits)
     texts, items = _case()
     benchmark = spark.createDataFrame(items, "item_id string, text string")
-    found = decontamination.contamination(F.col("text").cast("binary"), benchmark, block_bytes)
-    rows = table(spark, scratch, texts).select("doc_id", found.alias("r")).select("doc_id", "r.*").collect()
+    rows = decontamination.contamination(table(spark, scratch, texts), benchmark).collect()
     key = lambda row: tuple((x is None, x or 0) for x in row)
     assert sorted(map(tuple, rows), key=key) == sorted([(i, *_expected(t, items)) for i, t in texts], key=key)
 
@@ -51,3 +51,12 @@ def test_clean_texts_stay_with_all_columns(spark, scratch):
     assert kept.columns == docs.columns
     assert sorted(r.text or "" for r in kept.collect()) == ["", "five", "one two"]
     assert decontamination.without_benchmark(docs, benchmark.limit(0)).count() == 4
+
+
+def test_column_names_with_dots_and_an_empty_table(spark, scratch):
+    benchmark = spark.createDataFrame([("i", "three, four!")], "item_id string, text string")
+    docs = table(spark, scratch, [(1, "three four"), (2, "five")])
+    docs.withColumn("a.b", F.lit(1)).write.parquet(f"{scratch}/dots")
+    kept = decontamination.without_benchmark(spark.read.parquet(f"{scratch}/dots"), benchmark)
+    assert [r["a.b"] for r in kept.collect()] == [1]
+    assert decontamination.contamination(table(spark, scratch, [], "none"), benchmark).count() == 0
