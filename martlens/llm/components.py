@@ -13,15 +13,16 @@ def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
 
     Alternates two steps until nothing changes: each node links its larger neighbours, then its
     smaller ones, to the smallest node it knows. Both keep the components, and the graph turns into
-    stars after about log(n) rounds. Minima are combined before the shuffle, and a node with very many
-    neighbours appears in plain joins only, whose partitions Spark can split.
+    stars after about log(n) rounds. Minima are combined before the shuffle and stored before they are
+    joined, so that Spark can split the partition of a node with very many neighbours.
     """
     links = stored(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "components")
     for _ in range(max_rounds):
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        lowest = stored(both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")), "components")
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        smallest = large.groupBy("a").agg(F.min("b").alias("m"))
+        large = stored(large, "components")
+        smallest = stored(large.groupBy("a").agg(F.min("b").alias("m")), "components")
         small = large.join(smallest, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
         after = stored(small.where("a != b").distinct(), "components")
         changed = after.join(links, ["a", "b"], "left_anti").limit(1).count() or after.count() != links.count()

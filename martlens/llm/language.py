@@ -8,7 +8,7 @@ bounded sample of labelled rows and then sent to the tasks, which read whole tex
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from martlens.llm.recurrent import Adam, Parameters, backward, forward, layer
 from martlens.llm.samples import balanced_sample, fold
-from martlens.llm.text import LOWER_ASCII, byte_texts, documents, slices
+from martlens.llm.text import LOWER_ASCII, byte_texts, documents, slices, unused_name
 
 STEP_BYTES = 4
 STEPS = 64
@@ -106,7 +106,7 @@ def fit(rows: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_co
     Returns the languages and the network; no languages and None without labelled text.
     """
     slim = rows.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang"))
-    sample = balanced_sample(slim.where("text is not null"), "id", "lang", SAMPLE_PER_LANGUAGE)
+    sample = balanced_sample(slim.where("text is not null"), "id", "lang", SAMPLE_PER_LANGUAGE, spare="text")
     room = F.greatest(F.length("text") - SAMPLE_BYTES, F.lit(0)) + 1
     start = F.pmod(F.xxhash64("id"), room).cast("int") + 1
     taken = sample.select("lang", F.substring("text", start, F.lit(SAMPLE_BYTES)).alias("text"), F.xxhash64("id").alias("o")).orderBy("o", "text").collect()
@@ -146,17 +146,23 @@ def with_language(docs: DataFrame, name: str = "language", text_col: str = "text
     return docs.withColumn(name, detect(F.col(text_col).cast("binary"), names, model, docs.sparkSession))
 
 
-def in_a_language(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """The rows whose text is in some language, with all their columns; null texts and texts without a letter go.
+def in_a_language(
+    docs: DataFrame, languages: Collection[str] | None = None, lowest_score: float = 0.0, text_col: str = "text"
+) -> DataFrame:
+    """The rows whose text is in one of `languages` (any if None), with all their columns.
 
+    Null texts and texts without a letter go, and so do texts whose language scores below `lowest_score`.
     Without labelled rows no language can be told from another, and every text with a letter stays.
     """
     names, model = fit(docs, text_col=text_col)
     if model is None:
         return docs.where(F.col(text_col).rlike(r"\p{L}"))
-    name = "_" + "_".join(docs.columns)
+    name = unused_name(docs)
     found = docs.withColumn(name, detect(F.col(text_col).cast("binary"), names, model, docs.sparkSession))
-    return found.where(F.col(f"{name}.lang_pred") != UNKNOWN).drop(name)
+    wanted = (F.col(f"{name}.lang_pred") != UNKNOWN) & (F.col(f"{name}.score") >= lowest_score)
+    if languages is not None:
+        wanted &= F.col(f"{name}.lang_pred").isin(*languages)
+    return found.where(wanted).drop(name)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -23,7 +23,7 @@ from martlens.llm.text import byte_texts, documents, slices
 MODEL_FILE = "piece_bpe_32k.model"
 MARKER = "▁"
 UNKNOWN_PENALTY = 10.0
-CACHED_WORDS = 300_000
+CACHED_BYTES = 64 << 20  # of words and their pieces, with about 200 bytes for each
 
 _WORD = re.compile(rb" *[^ ]+| +")
 
@@ -190,20 +190,23 @@ def best_pieces(vocab: Pieces, words: list[bytes]) -> list[bytes]:
 
 
 class Encoder:
-    """Encodes texts and remembers the words it has seen, up to `CACHED_WORDS`."""
+    """Encodes texts and remembers the words it has seen, up to `CACHED_BYTES`."""
 
     def __init__(self, vocab: Pieces):
-        self.vocab, self.known = vocab, {}
+        self.vocab, self.known, self.held = vocab, {}, 0
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Piece ids of each text as int32 bytes; an empty text has none."""
         split = _WORD.findall if self.vocab.words_apart else lambda text: [text]
         words = [split(b" " + text) if text else [] for text in texts]
-        if len(self.known) > CACHED_WORDS:
+        if self.held > CACHED_BYTES:
             self.known.clear()
+            self.held = 0
         new = list(set().union(*words).difference(self.known))
         for first, end in slices(new, 1 << 16):
-            self.known.update(zip(new[first:end], best_pieces(self.vocab, new[first:end]), strict=True))
+            found = best_pieces(self.vocab, new[first:end])
+            self.held += sum(map(len, found)) + sum(map(len, new[first:end])) + 200 * len(found)
+            self.known.update(zip(new[first:end], found, strict=True))
         return [b"".join(map(self.known.__getitem__, own)) for own in words]
 
 

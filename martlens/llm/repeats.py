@@ -316,7 +316,7 @@ def repeats(docs: DataFrame, run_bytes: int = RUN_BYTES) -> DataFrame:
     """
     names = stored(repeated_spans(docs.select("row", "text"), GRAM, run_bytes), "repeats")
     parts = names.count() // STRINGS_PER_PART + 1
-    frequent = names.where(F.col("total") > FREQUENT).select("name", F.lit(1).alias("hot")).distinct()
+    frequent = stored(names.where(F.col("total") > FREQUENT).select("name", F.lit(1).alias("hot")).distinct(), "repeats")
 
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[Named]:
         for batch in batches:

@@ -137,7 +137,8 @@ def balanced_shards(rows: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     rows = stored(rows, "sharding")
     n = rows.count()
     tasks = n // ROWS_PER_PART + 1
-    size = rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1")
+    # Tables by link are stored before they are joined, so that Spark can split the rows of a very common text.
+    size = stored(rows.where("link is not null").groupBy("link").agg(F.count("*").alias("members")).where("members > 1"), "sharding")
     state = numbered(rows.withColumn("all", F.lit(0)), ["all"], "place", tasks * n_shards)
     state = state.join(size, "link", "left").select(*rows.columns, "members", (F.col("place") % n_shards).cast("int").alias("shard"))
     state = stored(state, "sharding")
@@ -146,7 +147,7 @@ def balanced_shards(rows: DataFrame, n_shards: int = SHARDS) -> DataFrame:
     parts, free = gathered(stored(parts, "sharding"), free, tasks)
 
     ends = parts.withColumn("end", F.sum("n").over(Window.partitionBy("link").orderBy("shard")))
-    ends = ends.groupBy("link").agg(F.collect_list(F.struct("end", "shard")).alias("ends"))
+    ends = stored(ends.groupBy("link").agg(F.collect_list(F.struct("end", "shard")).alias("ends")), "sharding")
     group = F.when(F.col("members").isNotNull(), F.col("link")).otherwise(F.lit(b""))
     placed = numbered(state.drop("shard").withColumn("group", group), ["group"], "place", n // MEMBERS_PER_PART + 1).join(ends, "link", "left")
     total, free_ends = 0, []

@@ -87,6 +87,11 @@ def row_id(df: DataFrame) -> Column:
     return F.struct(F.xxhash64(place["file_path"]).alias("file"), place["row_index"].alias("row"))
 
 
+def unused_name(df: DataFrame) -> str:
+    """A column name that no column of `df` has, without dots."""
+    return "_" * (1 + max((len(name) for name in df.columns), default=0))
+
+
 def without_rows(df: DataFrame, dropped: DataFrame) -> DataFrame:
     """A Parquet table without the rows whose `row_id` is in `dropped`, with all its columns."""
     name = "_".join(["row", *df.columns])

@@ -68,3 +68,16 @@ def test_a_toxic_word_anywhere_marks_a_text(spark, scratch):
     assert np.mean((found >= 0.5) == [bool(y) for _, y in labels[400:]]) > 0.9
     odd = table(spark, f"{scratch}/odd", odd_texts()).select(toxicity.toxicity(F.col("text").cast("binary"), model, spark).alias("s"))
     assert all(0 <= r.s <= 1 for r in odd.collect())
+
+
+def test_only_wanted_languages_stay(spark, scratch):
+    """Identifiers are null throughout, and a column has a dot in its name."""
+    pick = random.Random(6)
+    langs = ["en" if i % 2 else "fr" for i in range(400)]
+    texts = [(None, _prose(pick, lang, 40)) for lang in langs]
+    table(spark, scratch, texts, langs=langs).withColumn("a.b", F.lit(1)).write.parquet(f"{scratch}/dots")
+    docs = spark.read.parquet(f"{scratch}/dots")
+    kept = language.in_a_language(docs, languages=["fr"]).collect()
+    assert len(kept) > 180 and np.mean([r.lang == "fr" for r in kept]) > 0.95
+    assert language.in_a_language(docs, lowest_score=1.1).count() == 0
+    assert language.in_a_language(docs).count() == 400
