@@ -16,9 +16,12 @@ from martlens.llm.simhash import without_near_copies
 from martlens.llm.text import documents, stored
 
 
+LOWEST_LANGUAGE_SCORE = 0.3  # mean probability of the likeliest language; real prose of ten words has 0.5 and more
+
+
 def keep_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose text is in some language."""
-    return in_a_language(docs)
+    """Documents whose text is in a language that can be told."""
+    return in_a_language(docs, lowest_score=LOWEST_LANGUAGE_SCORE)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
