@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.plans import backlog, cube, customers, estimates, export, forecast, kpis, orders, prices, products, segments
+from martlens.plans import backlog, cube, customers, estimates, export, forecast, kpis, margins, orders, prices, products, segments
 from martlens.session import run_dir
 from martlens.sources import conformed, quality
 from martlens.sources.star import FACT, ORDERS, SHIPMENTS, load_star
@@ -94,6 +94,7 @@ open_orders_by_day = _report(backlog.open_orders_by_day)
 sales_cube = _report(cube.sales_cube)
 active_customers_30_days = _report(segments.active_customers_30_days)
 order_value_percentiles = _report(segments.order_value_percentiles)
+margin_change_drivers = _report(margins.margin_change_drivers)
 
 # Approximate reports -----------------------------------------------------------
 

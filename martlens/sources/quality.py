@@ -259,7 +259,8 @@ def enriched_line_table(spark: SparkSession, source: str, target: str) -> DataFr
         .partitionBy("order_month")
         .parquet(target)
     )
-    return spark.read.parquet(target).select(*ENRICHED_COLUMNS)
+    # With the schema given, a table to which no line was written can be read as well.
+    return spark.read.schema(lines.schema).parquet(target).select(*ENRICHED_COLUMNS)
 
 
 # Reference SQL (DuckDB) for the checks above, over views named as the five tables.

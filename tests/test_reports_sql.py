@@ -6,13 +6,13 @@ import pytest
 from conftest import duck_connection
 from helpers import rows_of, sql_rows
 
-from martlens.plans import backlog, cube, customers, kpis, orders, prices, products, segments
+from martlens.plans import backlog, cube, customers, kpis, margins, orders, prices, products, segments
 from martlens.plans.export import SUITE
 from martlens.sources.star import load_star
 
 REFERENCE_SQL = {
     name[: -len("_SQL")].lower(): getattr(module, name)
-    for module in (kpis, customers, products, orders, prices, backlog, cube, segments)
+    for module in (kpis, customers, products, orders, prices, backlog, cube, segments, margins)
     for name in dir(module)
     if name.endswith("_SQL") and name.isupper()
 }
@@ -21,7 +21,7 @@ REPORTS = sorted(set(REFERENCE_SQL) & set(SUITE))
 
 def test_every_report_with_sql_is_in_the_suite():
     assert set(REFERENCE_SQL) <= set(SUITE)
-    assert len(REPORTS) >= 54
+    assert len(REPORTS) >= 55
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
