@@ -78,6 +78,39 @@ def test_states_make_held_out_texts_likelier(spark, scratch):
     assert gain > 0.35  # three groups of words: log10(3) = 0.48 at best
 
 
+def test_words_that_are_not_sent_learn_their_own_states(spark, scratch, monkeypatch):
+    """Three or four words have symbols from the start; all others end alike, and are joined or sent."""
+    pick = random.Random(6)
+    groups = [[f"{a}{b}zzz" for b in range(60)] for a in "xyz"]
+    one = lambda g: "abc"[g] if pick.random() < 0.3 else pick.choice(groups[g])
+    texts = [(i, " ".join(one(i % 3) for _ in range(pick.randrange(20, 60)))) for i in range(600)]
+    docs, scores = table(spark, scratch, texts), []
+    for sent in (4, 10_000):
+        monkeypatch.setattr(markov.vocabulary, "__defaults__", (sent, 4))
+        rows = markov.text_likelihoods(docs, F.col("doc_id") % 10 == 0).where("held_out").collect()
+        gain = sum(r.score - r.base_score for r in rows) / sum(r.n_tokens for r in rows)
+        assert gain > 0.35
+        scores.append({r.doc_id: r.score for r in rows})
+    assert scores[0] == pytest.approx(scores[1], rel=1e-4)
+
+
+def test_probabilities_of_all_words_add_up_to_one(spark, scratch, monkeypatch):
+    """Every known word and one unknown word per ending, from the parts that make up a score."""
+    monkeypatch.setattr(markov.vocabulary, "__defaults__", (10_000, 5))
+    pick = random.Random(7)
+    words = [f"w{i}" for i in range(200)]
+    texts = [(i, " ".join(pick.choices(words, [1 / (k + 1) for k in range(200)], k=30))) for i in range(80)]
+    learned = table(spark, scratch, texts)
+    counts = markov.word_counts(learned)
+    vocab = markov.vocabulary(counts)
+    coded = learned.select(markov.coded(F.col("text").cast("binary"), vocab, spark).alias("c")).select("c.*")
+    chain = markov.train(coded, vocab, 3, 2)
+    model = markov.word_model(markov.word_states(coded, vocab, chain), vocab, chain)
+    times = np.append(np.where(vocab.rare, vocab.counts + markov.ADDED, 1), np.full(markov.ENDINGS, markov.ADDED))
+    assert (vocab.counts[vocab.own :] >= markov.LEAST).any() and vocab.rare.any()
+    assert (model.chain.emission * times[:, None]).sum(0) == pytest.approx(1, abs=1e-4)
+
+
 def test_no_training_texts_and_no_rows(spark, scratch):
     rows = markov.text_likelihoods(table(spark, scratch, [(1, "a b"), (2, None)]), F.lit(True)).collect()
     assert sorted((r.doc_id, r.n_tokens, r.n_known, r.train_tokens, r.base_score) for r in rows) == [(1, 3, 0, 0, 0.0), (2, 1, 0, 0, 0.0)]
