@@ -185,32 +185,34 @@ def packed(texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     lengths = lengths[order]
     active = np.searchsorted(-lengths, -np.arange(lengths[0]), "left")  # texts longer than each step
     starts = np.concatenate([[0], np.cumsum(active)])
-    step = np.concatenate([np.arange(n) for n in lengths.tolist()])
-    symbols = np.empty(starts[-1], np.int64)
-    symbols[starts[step] + np.repeat(np.arange(len(order)), lengths)] = np.concatenate([texts[i] for i in order])
+    symbols = np.empty(starts[-1], np.int32)
+    for row, i in enumerate(order.tolist()):
+        symbols[starts[: len(texts[i])] + row] = texts[i]
     return order, symbols, starts
 
 
 def forward(chain: Chain, emission: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Scaled state probabilities (state, place) and the scale of each place, from the emissions (state, place).
+    """Scaled state probabilities (place, state) and the scale of each place, from the emissions (place, state).
 
     The product of a text's scales is its likelihood.
     """
-    states, scale = np.empty_like(emission), np.empty(emission.shape[1], emission.dtype)
-    back = np.ascontiguousarray(chain.moves.T)
+    states, scale = np.empty_like(emission), np.empty(len(emission), emission.dtype)
+    ones = np.ones(len(chain.start), emission.dtype)
     before = None
     for a, b in zip(starts[:-1].tolist(), starts[1:].tolist(), strict=True):
-        now = (back @ before[:, : b - a] if before is not None else chain.start[:, None]) * emission[:, a:b]
-        total = now.sum(0)
-        now /= total
-        states[:, a:b], scale[a:b], before = now, total, now
+        now = states[a:b]
+        now[:] = chain.start if before is None else before[: b - a] @ chain.moves
+        now *= emission[a:b]
+        scale[a:b] = now @ ones
+        now /= scale[a:b, None]
+        before = now
     return states, scale
 
 
 def likelihoods(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
     """log10 probability of each sequence of symbols."""
     order, symbols, starts = packed(texts)
-    logs = np.log10(forward(chain, np.take(chain.emission.T, symbols, axis=1), starts)[1].astype(np.float64))
+    logs = np.log10(forward(chain, np.take(chain.emission, symbols, axis=0), starts)[1].astype(np.float64))
     text = np.arange(len(symbols)) - np.repeat(starts[:-1], np.diff(starts))
     found = np.empty(len(texts))
     found[order] = np.bincount(text, logs, len(texts))
@@ -219,19 +221,21 @@ def likelihoods(chain: Chain, texts: list[np.ndarray]) -> np.ndarray:
 
 def smoothed(chain: Chain, symbols: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
     """Of packed texts: each place's state probabilities given the whole text, expected moves, log10 likelihood."""
-    emission = np.take(chain.emission.T, symbols, axis=1)
+    emission = np.take(chain.emission, symbols, axis=0)
     states, scale = forward(chain, emission, starts)
-    emission /= scale
+    emission /= scale[:, None]
     moves = np.zeros(chain.moves.shape)
-    later = np.ones((len(chain.start), starts[1]), emission.dtype)  # of each text at the step after
+    later = np.ones((starts[1], len(chain.start)), emission.dtype)  # of each text at the step after
+    back = np.ascontiguousarray(chain.moves.T)
     bounds = starts.tolist()
     for t in range(len(bounds) - 2, 0, -1):
         a, b, before = bounds[t], bounds[t + 1], bounds[t - 1]
-        ahead = emission[:, a:b] * later[:, : b - a]
-        moves += states[:, before : before + b - a] @ ahead.T
-        states[:, a:b] *= later[:, : b - a]
-        later[:, : b - a] = chain.moves @ ahead
-    states[:, : starts[1]] *= later
+        ahead = emission[a:b]
+        ahead *= later[: b - a]
+        moves += states[before : before + b - a].T @ ahead
+        states[a:b] *= later[: b - a]
+        later[: b - a] = ahead @ back
+    states[: starts[1]] *= later
     return states, moves * chain.moves, float(np.log10(scale.astype(np.float64)).sum())
 
 
@@ -239,8 +243,8 @@ def expected_counts(chain: Chain, texts: list[np.ndarray]) -> tuple[np.ndarray,
     """Baum-Welch counts of some texts: starts, moves and emissions, and the log10 likelihood."""
     _, symbols, starts = packed(texts)
     states, moves, total = smoothed(chain, symbols, starts)
-    emitted = np.stack([np.bincount(symbols, row, len(chain.emission)) for row in states], 1)
-    return states[:, : starts[1]].sum(1, dtype=np.float64), moves, emitted, total
+    emitted = np.stack([np.bincount(symbols, row, len(chain.emission)) for row in states.T], 1)
+    return states[: starts[1]].sum(0, dtype=np.float64), moves, emitted, total
 
 
 def _groups(places: list[bytes]) -> Iterator[tuple[list[int], list[np.ndarray]]]:
@@ -319,7 +323,7 @@ def word_states(texts: DataFrame, vocab: Vocabulary, chain: Chain) -> DataFrame:
             for group in groups:
                 _, places, starts = packed(group)
                 states, _, _ = smoothed(model, symbols[places], starts)
-                sums += [np.bincount(places, row, len(symbols)) for row in (None, *states)]
+                sums += [np.bincount(places, row, len(symbols)) for row in (None, *states.T)]
             used = v.own + np.flatnonzero(sums[0, v.own :])
             new = list(numbers)
             words = [sent[i] if i < first_ending else new[i - first_ending - ENDINGS] for i in used.tolist()]
