@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlens.plans import backlog, cube, customers, estimates, export, forecast, kpis, margins, orders, prices, products, segments
+from martlens.plans import backlog, cube, customers, estimates, export, forecast, kpis, margins, orders, prices, products, recommendations, segments
 from martlens.session import run_dir
 from martlens.sources import conformed, quality
 from martlens.sources.star import FACT, ORDERS, SHIPMENTS, load_star
@@ -85,6 +85,8 @@ product_value_tiers = _report(products.product_value_tiers)
 category_yearly_growth = _report(products.category_yearly_growth)
 products_bought_together = _report(products.products_bought_together)
 category_sales_forecast = _report(forecast.category_sales_forecast)
+customer_value_forecast = _report(forecast.customer_value_forecast)
+customer_product_recommendations = _report(recommendations.customer_product_recommendations)
 order_sales_rank = _report(orders.order_sales_rank)
 top_orders_per_customer = _report(orders.top_orders_per_customer)
 days_to_next_order = _report(orders.days_to_next_order)

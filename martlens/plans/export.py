@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.plans import backlog, cube, customers, estimates, forecast, kpis, margins, orders, prices, products, segments
+from martlens.plans import backlog, cube, customers, estimates, forecast, kpis, margins, orders, prices, products, recommendations, segments
 from martlens.sources.star import Star
 
 # Every report that reads only the bound star, by the folder name it is written to.
@@ -67,6 +67,8 @@ _REPORTS = (
     products.category_yearly_growth,
     products.products_bought_together,
     forecast.category_sales_forecast,
+    forecast.customer_value_forecast,
+    recommendations.customer_product_recommendations,
     orders.order_sales_rank,
     orders.top_orders_per_customer,
     orders.days_to_next_order,
