@@ -21,11 +21,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.llm.samples import fold
-from martlens.llm.text import LOWER_ASCII, byte_texts, documents, row_id, slices, stored
+from martlens.llm.text import LOWER_ASCII, documents, few_texts, row_id, slices, stored
 
 END = b""  # the token after the last word; no word is empty
 ADDED = 0.1  # added to every count
@@ -38,7 +39,7 @@ ENDING_BYTES = 3
 LEAST = 20  # a word seen this often has probabilities of its own
 TRUST = 0.9  # how much a word's own states count against those of all words that end alike
 UNIT = 256  # expected counts of words are summed as whole parts of this size, so their order does not matter
-COUNTED_AT_ONCE = 500_000
+COUNTED_AT_ONCE = 130_000
 TOKENS_AT_ONCE = 1 << 19
 
 
@@ -59,10 +60,11 @@ def word_counts(texts: DataFrame) -> DataFrame:
             return pa.RecordBatch.from_arrays(columns, ["word", "n"])
 
         for batch in batches:
-            for text in byte_texts(batch.column(0)):
-                counts.update(tokens_of(text))
-                if len(counts) > COUNTED_AT_ONCE:
-                    yield taken()
+            for texts in few_texts(batch.column(0)):
+                for text in texts:
+                    counts.update(tokens_of(text))
+                    if len(counts) > COUNTED_AT_ONCE:
+                        yield taken()
         yield taken()
 
     return texts.select(F.col("text").cast("binary")).mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
@@ -149,9 +151,9 @@ def coded(text: Column, vocab: Vocabulary, spark: SparkSession) -> Column:
         place, first_ending = v.places.get, len(v.places)
         base = np.append(np.log10(v.counts + ADDED), 0)
         rare = np.append(np.where(v.rare, base[:-1], 0), 0)
-        for batch in batches:
+        def found(texts: list[bytes]) -> pa.StructArray:
             rows = []
-            for text in byte_texts(batch):
+            for text in texts:
                 tokens = tokens_of(text)
                 places = np.array([place(w, -1) for w in tokens], np.int32)
                 sums = base[places].sum(), rare[places].sum()
@@ -160,7 +162,10 @@ def coded(text: Column, vocab: Vocabulary, spark: SparkSession) -> Column:
                 places[missing] = [first_ending + ending(w) for w in others]
                 rows.append((places.tobytes(), len(tokens), len(tokens) - len(others), *sums, others))
             columns = zip(*rows, strict=True) if rows else [()] * len(struct)
-            yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, struct, strict=True)], fields=list(struct))
+            return pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, struct, strict=True)], fields=list(struct))
+
+        for batch in batches:
+            yield pa.concat_arrays([found([]), *map(found, few_texts(batch))])
 
     read.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(read, _CODED).asNondeterministic()(text)
@@ -311,24 +316,30 @@ def word_states(texts: DataFrame, vocab: Vocabulary, chain: Chain) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         v, model = shared.value
-        sent, first_ending = list(v.places), len(v.places)
+        sent, first_ending = pa.array(list(v.places), pa.binary()), len(v.places)
         for batch in batches:
-            numbers: dict[bytes, int] = {}
-            others = batch.column(1).to_pylist()
-            groups = []
-            for rows, group in _groups(batch.column(0).to_pylist()):
-                groups.append([with_others(t, others[i], first_ending, numbers) for i, t in zip(rows, group, strict=True)])
-            symbols = np.concatenate([v.symbols, np.array([v.own + ending(w) for w in numbers], np.int32)])
+            # Each word that was not sent is kept once, and the texts refer to it by its number.
+            listed = batch.column(1)
+            ends = np.append(0, np.cumsum(pc.list_value_length(listed).to_numpy(zero_copy_only=False)))
+            words = listed.flatten().dictionary_encode()
+            numbers = words.indices.to_numpy() + np.int32(first_ending + ENDINGS)
+            symbols = np.concatenate([v.symbols, np.array([v.own + ending(w.as_py()) for w in words.dictionary], np.int32)])
             sums = np.zeros((1 + len(names), len(symbols)))
-            for group in groups:
-                _, places, starts = packed(group)
+            for rows, group in _groups(batch.column(0).to_pylist()):
+                texts = []
+                for i, text in zip(rows, group, strict=True):
+                    own = text.copy()
+                    own[text >= first_ending] = numbers[ends[i] : ends[i + 1]]
+                    texts.append(own)
+                _, places, starts = packed(texts)
                 states, _, _ = smoothed(model, symbols[places], starts)
-                sums += [np.bincount(places, row, len(symbols)) for row in (None, *states.T)]
+                for total, row in zip(sums, (None, *states.T), strict=True):
+                    total += np.bincount(places, row, len(symbols))
             used = v.own + np.flatnonzero(sums[0, v.own :])
-            new = list(numbers)
-            words = [sent[i] if i < first_ending else new[i - first_ending - ENDINGS] for i in used.tolist()]
-            whole = np.rint(sums[:, used] * np.array([1, *[UNIT] * len(names)])[:, None]).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(words, pa.binary()), *map(pa.array, whole)], ["word", "n", *names])
+            # No text refers to an ending here, so the numbers after the sent words skip them.
+            known = pa.concat_arrays([sent, words.dictionary]).take(pa.array(np.where(used < first_ending, used, used - ENDINGS)))
+            whole = [np.rint(total[used] * unit).astype(np.int64) for total, unit in zip(sums, (1, *[UNIT] * len(names)), strict=True)]
+            yield pa.RecordBatch.from_arrays([known, *map(pa.array, whole)], ["word", "n", *names])
 
     schema = ", ".join(["word binary", "n long", *(f"{s} long" for s in names)])
     found = texts.select("places", "others").mapInArrow(count, schema).groupBy("word").agg(*(F.sum(c).alias(c) for c in ("n", *names)))

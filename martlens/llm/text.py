@@ -55,6 +55,12 @@ def slices(texts: list[bytes], limit: int = 1 << 20) -> Iterator[tuple[int, int]
         yield first, len(texts)
 
 
+def few_texts(column: pa.Array, rows: int = 256) -> Iterator[list[bytes]]:
+    """The texts of an Arrow column as bytes, some rows at a time: Python objects take far more room than the column."""
+    for first in range(0, len(column), rows):
+        yield byte_texts(column.slice(first, rows))
+
+
 def split_words(text: bytes) -> list[bytes]:
     """Lower-case words of letters and digits; every byte from 0x80 on belongs to a word."""
     return text.translate(WORD_BYTES).split()
