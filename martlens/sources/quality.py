@@ -232,13 +232,16 @@ ENRICHED_COLUMNS = (
 
 
 def enriched_lines(tables: dict[str, DataFrame]) -> DataFrame:
-    """Fact lines inner-joined to all four dimensions, measures as stored, plus `order_month`."""
+    """Fact lines inner-joined to all four dimensions, measures as stored, plus `order_month`.
+
+    Each join moves what the joins before it added, so the long texts of customers come last.
+    """
     rows = (
         tables[FACT]
+        .join(tables[SHIPMENTS].select("ship_id", "ship_mode"), "ship_id")
         .join(tables[ORDERS], "ord_id")
         .join(tables[CUSTOMERS], "cust_id")
         .join(tables[PRODUCTS], "prod_id")
-        .join(tables[SHIPMENTS].select("ship_id", "ship_mode"), "ship_id")
     )
     return rows.select(*ENRICHED_COLUMNS, F.date_format("order_date", "yyyy-MM").alias("order_month"))
 
