@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlens.sources.quality import DIMENSIONS, FACT_KEYS, read_raw, unknown_keys
-from martlens.sources.star import FACT, SCHEMAS
+from martlens.sources.quality import FACT_KEYS, read_raw, unknown_keys
+from martlens.sources.star import CUSTOMERS, FACT, ORDERS, PRODUCTS, SCHEMAS, SHIPMENTS
 
 # Text that people typed as it came and that is kept so.
 AS_TYPED = ("customer_name",)
@@ -36,9 +36,12 @@ def clean_dimension(name: str, stored: DataFrame, unknown: DataFrame) -> DataFra
 
 
 def _joined(tables: dict[str, DataFrame]) -> DataFrame:
-    """The lines with their dimension rows. Keys are taken from the dimensions: NULL where there is no row."""
+    """The lines with their dimension rows. Keys are taken from the dimensions: NULL where there is no row.
+
+    Each join moves what the joins before it added, so the long texts of customers come last.
+    """
     lines = tables[FACT]
-    for name in DIMENSIONS:
+    for name in (SHIPMENTS, ORDERS, CUSTOMERS, PRODUCTS):
         key = FACT_KEYS[name]
         dimension = tables[name].withColumnRenamed(key, "found")
         lines = lines.join(dimension, F.col(key) == F.col("found"), "left").drop(key).withColumnRenamed("found", key)

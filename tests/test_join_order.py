@@ -3,7 +3,7 @@
 import os
 import re
 
-from martlens.sources import quality
+from martlens.sources import conformed, quality
 
 
 def _joined_keys(df, capsys):
@@ -18,3 +18,4 @@ def test_customer_texts_are_joined_after_orders_and_shipments(spark, data_dir, c
     tables = quality.read_raw(spark, os.path.join(data_dir, "sf0.001"))
     order = ["ship_id", "ord_id", "cust_id", "prod_id"]
     assert _joined_keys(quality.enriched_lines(tables), capsys) == order
+    assert _joined_keys(conformed._joined(tables), capsys) == order
