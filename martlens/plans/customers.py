@@ -677,6 +677,8 @@ def segment_category_mix(star: Star) -> DataFrame:
     rounded sales, distinct orders, and `segment_share_pct` = 100 · category
     sales / segment sales from unrounded sums, rounded to 2. The pairs are at
     most segments × categories rows, so the segment total is a window on them.
+    An order seldom has two lines of one product, so reducing lines before the
+    joins would only hold them in memory once more.
     """
     pairs = summarize(
         star.fact,
@@ -686,6 +688,7 @@ def segment_category_mix(star: Star) -> DataFrame:
             (star.customers.select("cust_id", "customer_segment"), "cust_id"),
             (star.products.select("prod_id", "product_category"), "prod_id"),
         ],
+        preaggregate=False,
     )
     segment = F.sum("_raw").over(Window.partitionBy("customer_segment"))
     return pairs.select(
