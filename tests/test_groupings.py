@@ -3,6 +3,7 @@
 import os
 import re
 
+from martlens.plans.cube import sales_cube
 from martlens.plans.customers import segment_category_mix
 from martlens.sources.star import load_star
 
@@ -17,3 +18,7 @@ def _groupings_by_order(df, capsys):
 
 def test_category_mix_counts_orders_without_grouping_lines_first(spark, data_dir, capsys):
     assert _groupings_by_order(segment_category_mix(load_star(spark, os.path.join(data_dir, "sf0.001"))), capsys) == 0
+
+
+def test_cube_groups_lines_by_order_once(spark, data_dir, capsys):
+    assert _groupings_by_order(sales_cube(load_star(spark, os.path.join(data_dir, "sf0.001"))), capsys) == 1
