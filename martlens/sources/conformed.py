@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from martlens.sources.quality import FACT_KEYS, read_raw, unknown_keys
@@ -58,17 +58,16 @@ def conformed_star(spark: SparkSession, source: str, target: str) -> DataFrame:
     """
     raw = read_raw(spark, source)
     clean = {name: clean_dimension(name, raw[name], unknown) for name, unknown in unknown_keys(raw[FACT], raw).items()}
-    clean[FACT] = raw[FACT].dropDuplicates(["market_fact_id"])
+    # Totals are taken while the lines are written, which saves reading them again.
+    totals = [F.count(F.lit(1)).alias("lines"), F.sum("sales").alias("sales"), *[F.count(key).alias(key) for key in FACT_KEYS.values()]]
+    before, after = Observation(), Observation()
+    clean[FACT] = raw[FACT].dropDuplicates(["market_fact_id"]).observe(before, *totals)
     for name, table in clean.items():
         table.write.mode("overwrite").parquet(f"{target}/{name}.parquet")
-    tables = read_raw(spark, target)
-    _joined(tables).write.mode("overwrite").parquet(f"{target}/lines")
-    lines = spark.read.parquet(f"{target}/lines")
-    totals = [F.count(F.lit(1)), F.sum("sales"), *[F.count(key) for key in FACT_KEYS.values()]]
-    before, after = tables[FACT].agg(*totals).first(), lines.agg(*totals).first()
-    if tuple(before) != tuple(after):
-        raise LostLines(f"lines, sales and keys were {tuple(before)} before the join and {tuple(after)} after it")
-    return lines
+    _joined(read_raw(spark, target)).observe(after, *totals).write.mode("overwrite").parquet(f"{target}/lines")
+    if before.get != after.get:
+        raise LostLines(f"lines, sales and keys were {before.get} before the join and {after.get} after it")
+    return spark.read.parquet(f"{target}/lines")
 
 
 # Reference SQL (DuckDB). The version of a customer stored in several ones is open, so customer attributes are left out.

@@ -71,15 +71,14 @@ def star_ingest(spark: SparkSession, source: str, target: str) -> DataFrame:
 def unknown_keys(fact: DataFrame, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
     """Per dimension, the distinct non-NULL fact keys with no row in that dimension.
 
-    Both sides are reduced to distinct keys before the anti-join, so the work
-    grows with the number of keys, not lines.
+    The keys of all dimensions are found in one pass over the lines and kept in the checkpoint folder. Each
+    task reduces its lines to distinct keys first, so the rest of the work grows with the keys, not the lines.
     """
-    out = {}
-    for dim, key in FACT_KEYS.items():
-        used = fact.select(key).where(F.col(key).isNotNull()).distinct()
-        known = tables[dim].select(F.col(KEYS[dim]).alias(key)).where(F.col(key).isNotNull()).distinct()
-        out[dim] = used.join(known, key, "left_anti")
-    return out
+    used = fact.select(F.posexplode(F.array(*FACT_KEYS.values())).alias("dimension", "key"), F.lit(False).alias("stored"))
+    stored = [tables[dim].select(F.lit(i).alias("dimension"), F.col(KEYS[dim]).alias("key"), F.lit(True).alias("stored")) for i, dim in enumerate(FACT_KEYS)]
+    keys = reduce(DataFrame.unionByName, stored, used).where("key IS NOT NULL")
+    unknown = keys.groupBy("dimension", "key").agg(F.max("stored").alias("stored")).where("NOT stored").checkpoint()
+    return {dim: unknown.where(F.col("dimension") == i).select(F.col("key").alias(key)) for i, (dim, key) in enumerate(FACT_KEYS.items())}
 
 
 # Largest set of unknown keys per dimension that is broadcast to the line scan.
@@ -92,15 +91,13 @@ def _key_presence(
     """Fact rows with a boolean `_known_<dim>` per dimension key (NULL key counts as known).
 
     Lines are joined only to the sets of unknown keys, which are small when the
-    data is mostly clean. Each set is written once to the checkpoint folder and
-    counted; a set of at most `broadcast_limit` keys is broadcast, so the lines
-    are flagged in the scan without a shuffle, and a larger one is joined by a
-    sort-merge join.
+    data is mostly clean. A set of at most `broadcast_limit` keys is broadcast,
+    so the lines are flagged in the scan without a shuffle, and a larger one is
+    joined by a sort-merge join.
     """
     out = fact
     for dim, missing in unknown_keys(fact, tables).items():
         key = FACT_KEYS[dim]
-        missing = missing.checkpoint(eager=True)
         flags = missing.withColumn(f"_unknown_{dim}", F.lit(True))
         if missing.count() <= broadcast_limit:
             flags = F.broadcast(flags)

@@ -4,6 +4,7 @@ import os
 
 import pytest
 from conftest import duck_connection
+from edge_star import edge_star
 from helpers import rows_of, sql_rows
 from pyspark.sql import functions as F
 
@@ -115,3 +116,45 @@ def test_conformed_star_keeps_every_line_once(spark, source, scratch):
     for name in TABLES:
         first, second = (spark.read.parquet(f"{scratch}/{run}/{name}.parquet") for run in ("once", "again"))
         assert rows_of(first) == rows_of(second)
+
+
+def test_unknown_keys_of_all_dimensions_take_one_pass_over_the_lines(spark):
+    star = edge_star(spark)
+    passed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            passed.add(batch.num_rows)
+            yield batch
+
+    lines = [("a", 1, 1, 1, 1), ("b", 1, 1, 70, None), ("c", 80, 1, 1, 90), ("c", 80, 1, 1, 90), ("d", None, None, None, None)]
+    fact = spark.createDataFrame(lines, "market_fact_id string, ord_id long, prod_id long, ship_id long, cust_id long")
+    tables = {name: star.table(name) for name in TABLES}
+    tables["prod_dimen"] = tables["prod_dimen"].limit(0)
+    found = quality.unknown_keys(fact.mapInArrow(counted, fact.schema), tables)
+    assert {name: rows_of(keys) for name, keys in found.items()} == {
+        "orders_dimen": [(80,)], "cust_dimen": [(90,)], "prod_dimen": [(1,)], "shipping_dimen": [(70,)],
+    }
+    assert [keys.columns for keys in found.values()] == [["ord_id"], ["cust_id"], ["prod_id"], ["ship_id"]]
+    assert passed.value == len(lines)
+
+
+def _written(star, folder):
+    for name in TABLES:
+        star.table(name).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_conformed_star_notices_lines_lost_in_the_join(spark, scratch, monkeypatch):
+    source = _written(edge_star(spark), f"{scratch}/in")
+    joined = conformed._joined
+    monkeypatch.setattr(conformed, "_joined", lambda tables: joined(tables).where("ord_id > 1"))
+    with pytest.raises(conformed.LostLines):
+        conformed.conformed_star(spark, source, f"{scratch}/out")
+
+
+def test_conformed_star_without_lines(spark, scratch):
+    star = edge_star(spark)
+    source = _written(star.with_fact(star.fact.limit(0)), f"{scratch}/in")
+    lines = conformed.conformed_star(spark, source, f"{scratch}/out")
+    assert lines.count() == 0 and lines.columns == list(conformed.CONFORMED_COLUMNS)
