@@ -228,19 +228,31 @@ ENRICHED_COLUMNS = (
 )
 
 
-def enriched_lines(tables: dict[str, DataFrame]) -> DataFrame:
+# Largest catalogue that is broadcast to the lines, about 10 MB.
+BROADCAST_PRODUCTS = 100_000
+
+
+def enriched_lines(tables: dict[str, DataFrame], broadcast_limit: int = BROADCAST_PRODUCTS) -> DataFrame:
     """Fact lines inner-joined to all four dimensions, measures as stored, plus `order_month`.
 
-    Each join moves what the joins before it added, so the long texts of customers come last.
+    Each join moves what the joins before it added, so the long texts of customers come last. The lines of a
+    month are brought together in few tasks, to be written to few files; a month that holds a large share of all
+    lines is still split. A catalogue of at most `broadcast_limit` rows is joined after that move, so its texts
+    are not part of it.
     """
     rows = (
         tables[FACT]
         .join(tables[SHIPMENTS].select("ship_id", "ship_mode"), "ship_id")
         .join(tables[ORDERS], "ord_id")
         .join(tables[CUSTOMERS], "cust_id")
-        .join(tables[PRODUCTS], "prod_id")
+        .withColumn("order_month", F.date_format("order_date", "yyyy-MM"))
     )
-    return rows.select(*ENRICHED_COLUMNS, F.date_format("order_date", "yyyy-MM").alias("order_month"))
+    products = tables[PRODUCTS]
+    if products.count() <= broadcast_limit:
+        rows = rows.hint("rebalance", "order_month").join(F.broadcast(products), "prod_id")
+    else:
+        rows = rows.join(products, "prod_id").hint("rebalance", "order_month")
+    return rows.select(*ENRICHED_COLUMNS, "order_month")
 
 
 def enriched_line_table(spark: SparkSession, source: str, target: str) -> DataFrame:
@@ -250,15 +262,7 @@ def enriched_line_table(spark: SparkSession, source: str, target: str) -> DataFr
     rerun replaces only the months it writes. Returns the table as stored.
     """
     lines = enriched_lines(read_raw(spark, source))
-    # Brings the lines of a month together in few files, and still splits a month
-    # that holds a large share of all lines.
-    (
-        lines.hint("rebalance", "order_month")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("order_month")
-        .parquet(target)
-    )
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month").parquet(target)
     # With the schema given, a table to which no line was written can be read as well.
     return spark.read.schema(lines.schema).parquet(target).select(*ENRICHED_COLUMNS)
 
